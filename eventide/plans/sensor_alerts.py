@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import crc_shard, trimmed_upper
+from eventide.operators.intervals import merge_intervals, within_intervals
 from eventide.operators.joins import asof_latest, room_of
 from eventide.operators.scan import Running, running
 from eventide.operators.watermark import event_time
@@ -224,6 +225,38 @@ def alert_rate_by_room(readings: DataFrame, rooms: DataFrame, **kw) -> DataFrame
     )
 
 
+def gate_intervals(switches: DataFrame, **kw) -> DataFrame:
+    """Per sensor, the merged intervals during which its gate was open.
+
+    A switch with a positive duration opens ``[arrived_at, arrived_at + duration)``; others
+    open nothing. Overlapping or touching openings merge; ``switches`` counts the merged
+    switch messages.
+    """
+    opened = switches.where(F.col("duration_ms") > F.lit(0)).select(
+        "sensor_id",
+        "seq",
+        F.unix_micros("arrived_at").alias("_start"),
+        (F.unix_micros("arrived_at") + F.col("duration_ms") * F.lit(1000)).alias("_end"),
+    )
+    merged = merge_intervals(opened, ["sensor_id"], "_start", "_end", tie="seq", **kw)
+    return merged.select(
+        "sensor_id",
+        F.timestamp_micros("_start").alias("opened_at"),
+        F.timestamp_micros("_end").alias("closed_at"),
+        F.col("members").alias("switches"),
+    )
+
+
+def gated(readings: DataFrame, switches: DataFrame, **kw) -> DataFrame:
+    """Reading messages that arrive while a gate switch for their sensor is open."""
+    intervals = gate_intervals(switches, **kw).select(
+        "sensor_id", F.unix_micros("opened_at").alias("_start"), F.unix_micros("closed_at").alias("_end")
+    )
+    probes = readings.select(*tables.READINGS_COLUMNS).withColumn("_at", F.unix_micros("arrived_at"))
+    passed = within_intervals(probes, intervals, ["sensor_id"], "_at", "_start", "_end", tie="seq", **kw)
+    return passed.select(*tables.READINGS_COLUMNS)
+
+
 # --- jobs over the input tables -------------------------------------------------------------
 
 
@@ -282,6 +315,14 @@ def room_alert_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_rate_by_room(tables.readings(spark, data_dir), tables.sensor_rooms(spark, data_dir))
 
 
+def gate_open_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gate_intervals(tables.gate_switches(spark, data_dir))
+
+
+def gated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gated(tables.readings(spark, data_dir), tables.gate_switches(spark, data_dir))
+
+
 # --- DuckDB reference SQL over the input tables, used by the tests ---------------------------
 
 # Non-NULL messages once per seq, each with the sensor's previous non-NULL message.
@@ -363,3 +404,30 @@ SELECT coalesce(r.room, 'UNKNOWN ROOM') AS room, date_trunc('hour', epoch_ms(a.t
        count(*) AS alerts, count(DISTINCT a.sensor_id) AS sensors
 FROM a LEFT JOIN sensor_rooms r ON a.sensor_id = r.sensor_id GROUP BY 1, 2
 """
+GATE_OPEN_INTERVALS_SQL = """
+WITH s AS (
+  SELECT DISTINCT ON (seq) seq, sensor_id, epoch_us(arrived_at) AS st, epoch_us(arrived_at) + duration_ms * 1000 AS en
+  FROM gate_switches WHERE duration_ms > 0
+),
+r AS (
+  SELECT *, max(en) OVER (PARTITION BY sensor_id ORDER BY st, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+  FROM s
+),
+g AS (
+  SELECT *, sum(CASE WHEN reach IS NULL OR st > reach THEN 1 ELSE 0 END)
+              OVER (PARTITION BY sensor_id ORDER BY st, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp
+  FROM r
+)
+SELECT sensor_id, make_timestamp(min(st)) AS opened_at, make_timestamp(max(en)) AS closed_at, count(*) AS switches
+FROM g GROUP BY sensor_id, grp
+"""
+GATED_READINGS_SQL = """
+WITH s AS (
+  SELECT DISTINCT ON (seq) sensor_id, arrived_at AS st, arrived_at + duration_ms * INTERVAL 1 MILLISECOND AS en
+  FROM gate_switches WHERE duration_ms > 0
+),
+m AS (SELECT DISTINCT ON (seq) seq, sensor_id, ts_ms, temperature, arrived_at FROM readings)
+SELECT m.* FROM m WHERE EXISTS (
+  SELECT 1 FROM s WHERE s.sensor_id = m.sensor_id AND s.st <= m.arrived_at AND m.arrived_at < s.en
+)
+"""
