@@ -257,6 +257,26 @@ def gated(readings: DataFrame, switches: DataFrame, **kw) -> DataFrame:
     return passed.select(*tables.READINGS_COLUMNS)
 
 
+def deduplicated(readings: DataFrame) -> DataFrame:
+    """One row per distinct reading (sensor_id, ts_ms, temperature; NULLs equal): its first copy.
+
+    Redelivered messages repeat a reading under a new seq; the copy with the smallest seq is
+    kept. The aggregate is partial on the map side, so a hot sensor does not land in one task.
+    """
+    first = readings.groupBy("sensor_id", "ts_ms", "temperature").agg(
+        F.min(F.struct("seq", "arrived_at")).alias("_first")
+    )
+    return first.select(
+        F.col("_first.seq").alias("seq"), "sensor_id", "ts_ms", "temperature", F.col("_first.arrived_at").alias("arrived_at")
+    )
+
+
+def with_rooms(readings: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Each message with its sensor's room from the lookup table, or ``UNKNOWN ROOM``."""
+    messages = tables.once_per(readings.select("seq", "sensor_id"), "seq")
+    return room_of(messages, rooms).select("seq", "sensor_id", "room")
+
+
 # --- jobs over the input tables -------------------------------------------------------------
 
 
@@ -323,6 +343,19 @@ def gated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return gated(tables.readings(spark, data_dir), tables.gate_switches(spark, data_dir))
 
 
+def readings_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated readings written as a Parquet table below the shared folder, read back."""
+    from eventide.session import run_dir
+
+    path = f"{run_dir(spark, 'readings_deduplicated')}/table"
+    deduplicated(tables.readings(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def sensor_room_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_rooms(tables.readings(spark, data_dir), tables.sensor_rooms(spark, data_dir))
+
+
 # --- DuckDB reference SQL over the input tables, used by the tests ---------------------------
 
 # Non-NULL messages once per seq, each with the sensor's previous non-NULL message.
@@ -431,3 +464,11 @@ SELECT m.* FROM m WHERE EXISTS (
   SELECT 1 FROM s WHERE s.sensor_id = m.sensor_id AND s.st <= m.arrived_at AND m.arrived_at < s.en
 )
 """
+READINGS_DEDUPLICATED_SQL = """
+SELECT DISTINCT ON (sensor_id, ts_ms, temperature) seq, sensor_id, ts_ms, temperature, arrived_at
+FROM readings ORDER BY sensor_id, ts_ms, temperature, seq
+"""
+SENSOR_ROOM_LOOKUP_SQL = """
+WITH m AS (SELECT DISTINCT ON (seq) seq, sensor_id FROM readings)
+SELECT m.seq, m.sensor_id, coalesce(r.room, 'UNKNOWN ROOM') AS room FROM m LEFT JOIN sensor_rooms r ON m.sensor_id = r.sensor_id
+"""
