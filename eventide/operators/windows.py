@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.operators.scan import Running, running
 from eventide.operators.watermark import (
     window_closed,
     window_end_ms,
@@ -106,3 +107,86 @@ def window_counts_with_updates(
         .otherwise(F.lit("update"))
         .alias("kind"),
     )
+
+
+def early_window_counts(
+    df: DataFrame,
+    keys: list[str],
+    size_ms: int,
+    *,
+    every_ms: int = 1_000,
+    ts_ms: str = "ts_ms",
+    order: str = "seq",
+    delay_ms: int = 5_000,
+    rows_per_block: int | None = None,
+) -> DataFrame:
+    """Cumulative window counts fired early, each time the watermark crosses ``every_ms``.
+
+    Firing happens when a message arrives whose watermark lies in a later ``every_ms`` slot than
+    the previous message's; each window that holds rows and is still open then emits the number
+    of its rows that arrived before that message, with ``eval_time`` the watermark. When the
+    watermark reaches the window's end the window emits its final count (``final`` true), with
+    ``eval_time`` the closing watermark, or NULL when only the end of the input closes it.
+    Returns ``keys``, ``window_end``, ``eval_time``, ``readings``, ``final``.
+    """
+    rows = classify_windows(df, size_ms, ts_ms=ts_ms, order=order, delay_ms=delay_ms, rows_per_block=rows_per_block)
+    rows = running(rows, [], order, [Running("_wm_prev", "max", F.col("wm_ms"), include_current=False)],
+                   rows_per_block=rows_per_block)
+    slot = F.floor(F.col("wm_ms") / F.lit(every_ms))
+    ticks = rows.where(
+        F.col("wm_ms").isNotNull()
+        & (F.col("_wm_prev").isNull() | (slot > F.floor(F.col("_wm_prev") / F.lit(every_ms))))
+    ).select(F.col(order).alias("_tick_seq"), F.col("wm_ms").alias("_tick_wm"), slot.alias("_slot"))
+
+    accepted = rows.where(~F.col("closed"))
+    windows = accepted.groupBy(*keys, "end_ms").agg(
+        F.min(F.struct(F.col(order), F.col("wm_ms"))).alias("_open"), F.count(F.lit(1)).alias("_total")
+    )
+    low = F.coalesce(
+        F.floor(F.col("_open.wm_ms") / F.lit(every_ms)),
+        F.floor((F.col("end_ms") - F.lit(size_ms + delay_ms)) / F.lit(every_ms)) - F.lit(1),
+    )
+    high = F.floor((F.col("end_ms") - F.lit(2)) / F.lit(every_ms))
+    live = windows.where(high > low).select(
+        *keys, "end_ms", F.col(f"_open.{order}").alias("_open_seq"),
+        F.explode(F.sequence((low + F.lit(1)).cast("long"), high.cast("long"))).alias("_slot"),
+    )
+    fired = live.join(ticks, "_slot").where(F.col("_tick_seq") > F.col("_open_seq"))
+    marks = fired.select(
+        *keys, "end_ms", F.col("_tick_seq").alias("_o"), F.lit(0).alias("_tag"), F.col("_tick_wm"),
+        F.lit(0).cast("long").alias("_one"),
+    ).unionByName(
+        accepted.select(
+            *keys, "end_ms", F.col(order).alias("_o"), F.lit(1).alias("_tag"),
+            F.lit(None).cast("long").alias("_tick_wm"), F.lit(1).cast("long").alias("_one"),
+        )
+    )
+    counted = running(marks, [*keys, "end_ms"], ["_o", "_tag"], [Running("_n", "sum", F.col("_one"))],
+                      rows_per_block=rows_per_block)
+    early = counted.where(F.col("_tag") == 0).select(
+        *keys, "end_ms", F.timestamp_millis("_tick_wm").alias("eval_time"),
+        F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("readings"), F.lit(False).alias("final"),
+    )
+
+    # The closing watermark: the first message whose watermark reaches end - 1 ms. Sorting the
+    # messages' watermarks and the windows' thresholds together by value (descending, messages
+    # first on ties) makes it a running minimum over the messages before each threshold.
+    closes = rows.where(F.col("wm_ms").isNotNull()).select(
+        (-F.col("wm_ms")).alias("_v"), F.lit(0).alias("_tag"), F.struct(F.col(order), F.col("wm_ms")).alias("_m"),
+        F.lit(None).cast("long").alias("end_ms"),
+    ).unionByName(
+        windows.select("end_ms").distinct().select(
+            (-(F.col("end_ms") - F.lit(1))).alias("_v"), F.lit(1).alias("_tag"),
+            F.lit(None).cast(f"struct<{order}:bigint,wm_ms:bigint>").alias("_m"), "end_ms",
+        )
+    )
+    closing = running(closes, [], ["_v", "_tag"], [Running("_first", "min", F.col("_m"), include_current=False)],
+                      rows_per_block=rows_per_block).where(F.col("_tag") == 1).select(
+        "end_ms", F.col("_first.wm_ms").alias("_close_wm")
+    )
+    final = windows.join(closing, "end_ms", "left").select(
+        *keys, "end_ms", F.timestamp_millis("_close_wm").alias("eval_time"),
+        F.col("_total").alias("readings"), F.lit(True).alias("final"),
+    )
+    out = early.unionByName(final)
+    return out.select(*keys, F.timestamp_millis("end_ms").alias("window_end"), "eval_time", "readings", "final")

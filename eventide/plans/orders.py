@@ -168,6 +168,43 @@ def shipping_priority(
     ).orderBy(F.col("revenue").desc(), F.col("orderdate").desc())
 
 
+# --- delimited text exports ------------------------------------------------------------------
+
+
+def write_delimited(df: DataFrame, path: str, sep: str = "|") -> None:
+    """Write rows as ``sep``-delimited text: dates as yyyy-MM-dd, NULL as an empty field, text
+    quoted when it holds the separator or a quote, numbers in a form that reads back exactly."""
+    cols = [
+        F.date_format(F.col(f.name), "yyyy-MM-dd").alias(f.name)
+        if f.dataType.typeName() in ("timestamp", "timestamp_ntz", "date")
+        else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    (
+        df.select(*cols).write.option("sep", sep).option("quote", '"').option("escape", '"')
+        .option("nullValue", "").option("emptyValue", '""').mode("error").csv(path)
+    )
+
+
+def scan_delimited(
+    spark: SparkSession, path: str, fields: dict[int, tuple[str, str]], width: int, sep: str = "|"
+) -> DataFrame:
+    """Read chosen fields of a delimited file by position: ``{position: (name, type)}``.
+
+    The other positions are declared as text and never selected, so the CSV reader's column
+    pruning skips converting them.
+    """
+    schema = ", ".join(
+        f"_c{i} {fields[i][1] if i in fields else 'string'}" for i in range(width)
+    )
+    df = spark.read.schema(schema).option("sep", sep).option("quote", '"').option("escape", '"').csv(path)
+    return df.select(*[F.col(f"_c{i}").alias(name) for i, (name, _) in sorted(fields.items())])
+
+
+# Positions of the line-item fields the Q3 job loads from its text export.
+Q3_LINEITEM_FIELDS = {0: ("id", "bigint"), 5: ("extd_price", "double"), 6: ("discount", "double"), 10: ("ship_date", "string")}
+
+
 # --- jobs over the input tables -----------------------------------------------------------------
 
 
@@ -207,6 +244,16 @@ def shipping_priority_q3(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def q3_fields_from_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lineitem as '|'-delimited text below the shared folder, then load Q3's fields."""
+    from eventide.session import run_dir
+
+    lineitem = tables.table(spark, data_dir, "lineitem")
+    path = f"{run_dir(spark, 'lineitem_export')}/lineitem"
+    write_delimited(lineitem, path)
+    return scan_delimited(spark, path, Q3_LINEITEM_FIELDS, len(lineitem.columns))
+
+
 # --- DuckDB reference SQL over the input tables, used by the tests ---------------------------
 
 WORD_COUNT_SQL = "SELECT word, sum(frequency) AS frequency FROM word_freqs GROUP BY word ORDER BY word"
@@ -253,3 +300,8 @@ WHERE c.c_mktsegment = 'AUTOMOBILE' AND CAST(o.o_orderdate AS DATE) < DATE '1995
 GROUP BY o.o_orderkey, CAST(o.o_orderdate AS DATE), o.o_orderpriority
 ORDER BY revenue DESC, orderdate DESC
 """
+Q3_FIELDS_FROM_DELIMITED_SQL = """
+SELECT l_orderkey AS id, l_extendedprice AS extd_price, l_discount AS discount,
+       strftime(l_shipdate, '%Y-%m-%d') AS ship_date
+FROM lineitem
+"""

@@ -15,6 +15,7 @@ from eventide.functions import crc_shard, trimmed_upper
 from eventide.operators.intervals import merge_intervals, within_intervals
 from eventide.operators.joins import asof_latest, room_of
 from eventide.operators.scan import Running, running
+from eventide.operators.timers import rising_warning_messages
 from eventide.operators.watermark import event_time
 from eventide.sources import tables
 
@@ -352,6 +353,10 @@ def readings_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def rising_temperature_warning(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rising_warning_messages(tables.readings(spark, data_dir))
+
+
 def sensor_room_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_rooms(tables.readings(spark, data_dir), tables.sensor_rooms(spark, data_dir))
 

@@ -16,6 +16,7 @@ from eventide.operators.joins import room_of
 from eventide.operators.watermark import event_time, is_late, with_watermark_before
 from eventide.operators.windows import (
     classify_windows,
+    early_window_counts,
     window_aggregate,
     window_counts_with_updates,
 )
@@ -181,6 +182,12 @@ def late_report(readings: DataFrame, delay_ms: int = 5 * SECOND, **kw) -> DataFr
     )
 
 
+def early_counts(readings: DataFrame, size_ms: int = 30 * SECOND, every_ms: int = SECOND, **kw) -> DataFrame:
+    """Per sensor and window, cumulative counts at every whole second of watermark progress,
+    then a final count when the window closes."""
+    return early_window_counts(readings, ["sensor_id"], size_ms, every_ms=every_ms, **kw)
+
+
 def global_window_avg(readings: DataFrame, size_ms: int = SECOND, **kw) -> DataFrame:
     """Mean temperature over all sensors per window, labelled by the window end as UTC text."""
     out = window_aggregate(readings, [], size_ms, [F.avg("temperature").alias("avg_temp")], **kw)
@@ -245,6 +252,10 @@ def event_watermark_from_markers(spark: SparkSession, data_dir: str) -> DataFram
     return watermark_annotated(tables.readings(spark, data_dir), marker_id="sensor_1")
 
 
+def window_count_early(spark: SparkSession, data_dir: str) -> DataFrame:
+    return early_counts(tables.readings(spark, data_dir))
+
+
 def late_readings_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_split(tables.readings(spark, data_dir))
 
