@@ -27,10 +27,14 @@ from eventide.streaming.replay import folder_stream, readings_stream, stage_file
 from eventide.streaming.windows import Partial, exact_window_stream, flush_open_windows
 
 SECOND = 1_000
-TEMPERATURE_PARTIALS = [
-    Partial("sum_t", "sum", F.col("temperature"), "double"),
-    Partial("n_t", "count", F.col("temperature"), "bigint"),
-]
+
+
+def temperature_partials() -> list[Partial]:
+    """Sum and count of temperatures: the mergeable parts of an average."""
+    return [
+        Partial("sum_t", "sum", F.col("temperature"), "double"),
+        Partial("n_t", "count", F.col("temperature"), "bigint"),
+    ]
 
 
 class InjectedFailure(RuntimeError):
@@ -68,7 +72,7 @@ def _run_with_one_failure(spark, data_dir, run, emit_factory, files) -> None:
     for _attempt in range(2):
         rows = _replayed_readings(spark, data_dir, run, files)
         query, state = exact_window_stream(
-            spark, rows, keys=[], partials=TEMPERATURE_PARTIALS, size_ms=SECOND, delay_ms=5 * SECOND,
+            spark, rows, keys=[], partials=temperature_partials(), size_ms=SECOND, delay_ms=5 * SECOND,
             state_path=state_path, checkpoint=checkpoint, emit=emit_factory(),
         )
         try:

@@ -56,11 +56,14 @@ def _sql_escape(value: str) -> str:
 
 
 def text_table_options(sep: str = "|") -> dict[str, str]:
-    """CSV options for a delimited text table that keeps NULL and '' apart and round-trips text."""
+    """CSV options for a delimited text table that keeps NULL and '' apart and round-trips text.
+
+    NULL is written as a marker; '' is written as a quoted empty field (the writer's default)
+    and read back as ''.
+    """
     return {
         "sep": sep,
         "nullValue": NULL_MARKER,
-        "emptyValue": "",
         "quote": '"',
         "escape": '"',
         "multiLine": "true",
