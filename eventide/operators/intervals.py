@@ -28,14 +28,15 @@ def merge_intervals(
     ``members`` (intervals merged into each).
     """
     order = [start, tie]
+    n = df.count()
     reach = running(
         df, keys, order, [Running("_reach", "max", F.col(end), include_current=False)],
-        dedup_on_order=True, rows_per_block=rows_per_block,
+        dedup_on_order=True, rows_per_block=rows_per_block, rows_hint=n,
     )
     opens = F.col("_reach").isNull() | (F.col(start) > F.col("_reach"))
     flagged = reach.withColumn("_opens", opens.cast("long"))
     grouped = running(
-        flagged, keys, order, [Running("_group", "sum", F.col("_opens"))], rows_per_block=rows_per_block
+        flagged, keys, order, [Running("_group", "sum", F.col("_opens"))], rows_per_block=rows_per_block, rows_hint=n
     )
     return grouped.groupBy(*keys, "_group").agg(
         F.min(start).alias(start), F.max(end).alias(end), F.count(F.lit(1)).alias("members")

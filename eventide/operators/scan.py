@@ -49,17 +49,18 @@ class Running:
 
 
 def block_column(
-    df: DataFrame, order: str, rows_per_block: int | None = None
+    df: DataFrame, order: str, rows_per_block: int | None = None, rows_hint: int | None = None
 ) -> tuple[DataFrame, bool]:
     """Add ``_blk``, a block id that is non-decreasing in ``order`` and bounds rows per block.
 
     Counting the input decides whether one block is enough; otherwise approximate quantiles of
     ``order`` give at most ``MAX_BLOCKS`` split points, applied by a JVM-side binary search
     (``Bucketizer``). Equal order values always share a block. Returns the frame and whether
-    it has more than one block.
+    it has more than one block. ``rows_hint``, an upper bound on the rows of ``df`` known to the
+    caller, saves the count (which would run the whole lineage of ``df`` once more).
     """
     rows_per_block = rows_per_block or DEFAULT_ROWS_PER_BLOCK
-    n = df.select(order).count()
+    n = rows_hint if rows_hint is not None else df.select(order).count()
     if n <= rows_per_block:
         return df.withColumn(_BLOCK, F.lit(0)), False
     blocks = min(MAX_BLOCKS, math.ceil(n / rows_per_block))
@@ -137,14 +138,16 @@ def running(
     *,
     rows_per_block: int | None = None,
     dedup_on_order: bool = False,
+    rows_hint: int | None = None,
 ) -> DataFrame:
     """Add one column per ``Running`` spec: the aggregate over the key's rows in ``order``.
 
     ``order`` is one column or a list (later columns break ties); it must be non-NULL.
     With ``dedup_on_order`` rows that repeat an order value are copies and only one is kept.
+    ``rows_hint`` is an optional upper bound on the input rows (see ``block_column``).
     """
     order = [order] if isinstance(order, str) else list(order)
-    rows, multi_block = block_column(df, order[0], rows_per_block)
+    rows, multi_block = block_column(df, order[0], rows_per_block, rows_hint)
     parts = [*keys, _BLOCK]
     window = Window.partitionBy(*parts).orderBy(*order)
 

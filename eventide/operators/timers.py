@@ -33,23 +33,24 @@ def rising_warnings(
     valid = readings.where(F.col("temperature").isNotNull()).select(
         "seq", "sensor_id", "temperature", F.unix_micros(clock).alias("t")
     )
+    n = valid.count()
     with_prev = running(
         valid, ["sensor_id"], "seq",
         [Running("prev", "last", F.col("temperature"), include_current=False)],
-        dedup_on_order=True, rows_per_block=rows_per_block,
+        dedup_on_order=True, rows_per_block=rows_per_block, rows_hint=n,
     )
     prev = F.coalesce(F.col("prev"), F.lit(0.0))
     falls = ((prev != F.lit(0.0)) & (F.col("temperature") < prev)).cast("long")
     segmented = running(
         with_prev.withColumn("_fall", falls), ["sensor_id"], "seq",
-        [Running("seg", "sum", F.col("_fall"))], rows_per_block=rows_per_block,
+        [Running("seg", "sum", F.col("_fall"))], rows_per_block=rows_per_block, rows_hint=n,
     )
     starts = segmented.groupBy("sensor_id", "seg").agg(F.min(F.struct("seq", "t")).alias("_s")).select(
         "sensor_id", "seg", F.col("_s.t").alias("start_t"), (-F.col("seg")).alias("_neg")
     )
     following = running(
         starts, ["sensor_id"], "_neg", [Running("next_start", "last", F.col("start_t"), include_current=False)],
-        rows_per_block=rows_per_block,
+        rows_per_block=rows_per_block, rows_hint=n,
     ).select("sensor_id", "seg", "next_start")
     rows = segmented.select("seq", "sensor_id", "temperature", "t", "seg").join(following, ["sensor_id", "seg"])
     grouped = rows.withColumn("_grp", F.floor(F.col("seg") / F.lit(SEGMENTS_PER_GROUP)))

@@ -31,6 +31,7 @@ def with_watermark_before(
     name: str = "wm_ms",
     dedup_on_order: bool = True,
     rows_per_block: int | None = None,
+    rows_hint: int | None = None,
 ) -> DataFrame:
     """Add ``name``: max event time (ms) over earlier rows, minus ``delay_ms``.
 
@@ -45,6 +46,7 @@ def with_watermark_before(
         [Running("_max_before", "max", advance, include_current=False)],
         dedup_on_order=dedup_on_order,
         rows_per_block=rows_per_block,
+        rows_hint=rows_hint,
     )
     return out.withColumn(name, F.col("_max_before") - F.lit(delay_ms)).drop("_max_before")
 

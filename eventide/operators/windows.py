@@ -27,13 +27,14 @@ def classify_windows(
     order: str = "seq",
     delay_ms: int = 5_000,
     rows_per_block: int | None = None,
+    rows_hint: int | None = None,
 ) -> DataFrame:
     """Add ``wm_ms``, ``end_ms`` and ``closed`` (the row's window had closed before it arrived).
 
     Rows repeating an ``order`` value are copies and kept once.
     """
     out = with_watermark_before(
-        df, ts_ms=ts_ms, order=order, delay_ms=delay_ms, rows_per_block=rows_per_block
+        df, ts_ms=ts_ms, order=order, delay_ms=delay_ms, rows_per_block=rows_per_block, rows_hint=rows_hint
     )
     out = out.withColumn("end_ms", window_end_ms(ts_ms, size_ms))
     return out.withColumn("closed", window_closed(F.col("end_ms"), F.col("wm_ms")))
@@ -129,14 +130,19 @@ def early_window_counts(
     ``eval_time`` the closing watermark, or NULL when only the end of the input closes it.
     Returns ``keys``, ``window_end``, ``eval_time``, ``readings``, ``final``.
     """
-    rows = classify_windows(df, size_ms, ts_ms=ts_ms, order=order, delay_ms=delay_ms, rows_per_block=rows_per_block)
-    rows = running(rows, [], order, [Running("_wm_prev", "max", F.col("wm_ms"), include_current=False)],
-                   rows_per_block=rows_per_block)
+    n = df.count()
+    rows = classify_windows(
+        df, size_ms, ts_ms=ts_ms, order=order, delay_ms=delay_ms, rows_per_block=rows_per_block, rows_hint=n
+    )
+    # The watermark never falls along the order, so the message that moves it into a new slot
+    # is the earliest message whose watermark lies in that slot: a grouped minimum, no scan.
     slot = F.floor(F.col("wm_ms") / F.lit(every_ms))
-    ticks = rows.where(
-        F.col("wm_ms").isNotNull()
-        & (F.col("_wm_prev").isNull() | (slot > F.floor(F.col("_wm_prev") / F.lit(every_ms))))
-    ).select(F.col(order).alias("_tick_seq"), F.col("wm_ms").alias("_tick_wm"), slot.alias("_slot"))
+    ticks = (
+        rows.where(F.col("wm_ms").isNotNull())
+        .groupBy(slot.alias("_slot"))
+        .agg(F.min(F.struct(F.col(order).alias("s"), F.col("wm_ms").alias("w"))).alias("_t"))
+        .select("_slot", F.col("_t.s").alias("_tick_seq"), F.col("_t.w").alias("_tick_wm"))
+    )
 
     accepted = rows.where(~F.col("closed"))
     windows = accepted.groupBy(*keys, "end_ms").agg(
@@ -181,7 +187,7 @@ def early_window_counts(
         )
     )
     closing = running(closes, [], ["_v", "_tag"], [Running("_first", "min", F.col("_m"), include_current=False)],
-                      rows_per_block=rows_per_block).where(F.col("_tag") == 1).select(
+                      rows_per_block=rows_per_block, rows_hint=2 * n).where(F.col("_tag") == 1).select(
         "end_ms", F.col("_first.wm_ms").alias("_close_wm")
     )
     final = windows.join(closing, "end_ms", "left").select(

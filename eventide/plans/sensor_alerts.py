@@ -117,8 +117,11 @@ def high_count_by_key(readings: DataFrame, limit: float = 10.0, shards: int = 4,
         "shard", crc_shard("sensor_id", shards)
     )
     one = F.lit(1).cast("long")
-    by_key = running(hot, ["sensor_id"], "seq", [Running("key_count", "sum", one)], dedup_on_order=True, **kw)
-    by_shard = running(by_key, ["shard"], "seq", [Running("shard_count", "sum", one)], **kw)
+    n = hot.count()
+    by_key = running(
+        hot, ["sensor_id"], "seq", [Running("key_count", "sum", one)], dedup_on_order=True, rows_hint=n, **kw
+    )
+    by_shard = running(by_key, ["shard"], "seq", [Running("shard_count", "sum", one)], rows_hint=n, **kw)
     return by_shard.select("seq", "sensor_id", "key_count", "shard_count")
 
 

@@ -78,10 +78,11 @@ def lookup_concurrent(
     max_in_flight: int = 100,
     timeout_s: float = 5.0,
 ) -> DataFrame:
-    """Add ``out`` by one point request per row against the store, in input order per task.
+    """Add ``out`` by point requests against the store, keeping input order within each task.
 
-    At most ``max_in_flight`` requests run at once per task; a request that fails or takes
-    longer than ``timeout_s`` fails the task, and with it the job.
+    Each Arrow batch asks once per distinct key. At most ``max_in_flight`` requests run at once
+    per task; a request that fails or takes longer than ``timeout_s`` fails the task, and with
+    it the job.
     """
     schema = df.schema.simpleString()[len("struct<"):-1] + f",{out}:string"
     routed = df.withColumn("_shard", crc_shard(key, shards))
@@ -105,10 +106,13 @@ def lookup_concurrent(
 
         with ThreadPoolExecutor(max_workers=max_in_flight) as pool:
             for pdf in batches:
-                futures = [pool.submit(get, int(s), k) for s, k in zip(pdf["_shard"], pdf[key])]
-                pdf = pdf[cols].copy()
-                pdf[out] = [f.result(timeout=timeout_s) for f in futures]
-                yield pdf
+                # One request per distinct key of the batch; its answer serves every row.
+                wanted = pdf[["_shard", key]].drop_duplicates()
+                futures = [pool.submit(get, int(s), k) for s, k in zip(wanted["_shard"], wanted[key])]
+                answers = {k: f.result(timeout=timeout_s) for k, f in zip(wanted[key], futures)}
+                rows = pdf[cols].copy()
+                rows[out] = [answers[k] for k in pdf[key]]
+                yield rows
 
     return routed.mapInPandas(fetch, schema)
 
