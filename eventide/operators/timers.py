@@ -5,10 +5,13 @@ pending; a fall cancels it; a timer fires when a later message arrives at or aft
 or when the input ends. A previous value of exactly 0.0 means "unset": that message is only
 stored.
 
-Every fall resets the state to "no timer", so the messages split into independent segments
-that start at a fall. Segment ids and each segment's successor start come from skew-safe
-ordered scans; the segments, a bounded number per group, are then folded in pandas with a
-plain loop, which is the one piece of per-row logic Spark has no expression for.
+The messages split into independent parts at two kinds of cut where the state is known to be
+"no timer pending": a fall (it cancels any timer), and a message with no rise during the
+preceding ``duration`` (any timer started earlier is due by then and has fired). Part ids and
+each part's successor start come from skew-safe ordered scans; the parts, a bounded number per
+group, are then folded in pandas with a plain loop, the one piece of per-row logic Spark has no
+expression for. A part only grows long while a sensor keeps rising more often than once per
+``duration`` without ever falling, which the value range of a real sensor bounds.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.scan import Running, running
 
-SEGMENTS_PER_GROUP = 256
+SEGMENTS_PER_GROUP = 4096
 
 
 def rising_warnings(
@@ -40,10 +43,18 @@ def rising_warnings(
         dedup_on_order=True, rows_per_block=rows_per_block, rows_hint=n,
     )
     prev = F.coalesce(F.col("prev"), F.lit(0.0))
-    falls = ((prev != F.lit(0.0)) & (F.col("temperature") < prev)).cast("long")
+    rises = (prev != F.lit(0.0)) & (F.col("temperature") > prev)
+    falls = (prev != F.lit(0.0)) & (F.col("temperature") < prev)
+    duration_us = duration_ms * 1000
+    with_rise = running(
+        with_prev.withColumn("_rise_t", F.when(rises, F.col("t"))), ["sensor_id"], "seq",
+        [Running("_last_rise", "last", F.col("_rise_t"), include_current=False)],
+        rows_per_block=rows_per_block, rows_hint=n,
+    )
+    quiet = F.col("_last_rise").isNull() | (F.col("_last_rise") <= F.col("t") - F.lit(duration_us))
     segmented = running(
-        with_prev.withColumn("_fall", falls), ["sensor_id"], "seq",
-        [Running("seg", "sum", F.col("_fall"))], rows_per_block=rows_per_block, rows_hint=n,
+        with_rise.withColumn("_cut", (falls | quiet).cast("long")), ["sensor_id"], "seq",
+        [Running("seg", "sum", F.col("_cut"))], rows_per_block=rows_per_block, rows_hint=n,
     )
     starts = segmented.groupBy("sensor_id", "seg").agg(F.min(F.struct("seq", "t")).alias("_s")).select(
         "sensor_id", "seg", F.col("_s.t").alias("start_t"), (-F.col("seg")).alias("_neg")
@@ -52,9 +63,10 @@ def rising_warnings(
         starts, ["sensor_id"], "_neg", [Running("next_start", "last", F.col("start_t"), include_current=False)],
         rows_per_block=rows_per_block, rows_hint=n,
     ).select("sensor_id", "seg", "next_start")
-    rows = segmented.select("seq", "sensor_id", "temperature", "t", "seg").join(following, ["sensor_id", "seg"])
+    rows = segmented.select(
+        "seq", "sensor_id", "temperature", F.coalesce(F.col("prev"), F.lit(0.0)).alias("prev"), "t", "seg"
+    ).join(following, ["sensor_id", "seg"])
     grouped = rows.withColumn("_grp", F.floor(F.col("seg") / F.lit(SEGMENTS_PER_GROUP)))
-    duration_us = duration_ms * 1000
 
     # Defined here so that it ships to the Python workers with the query.
     def fold_segments(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -63,6 +75,7 @@ def rising_warnings(
         seg = pdf["seg"].to_numpy()
         t = pdf["t"].to_numpy()
         v = pdf["temperature"].to_numpy()
+        p = pdf["prev"].to_numpy()
         nxt = pdf["next_start"].to_numpy()
         sensor = pdf["sensor_id"].iloc[0] if len(pdf) else None
         n = len(pdf)
@@ -71,8 +84,9 @@ def rising_warnings(
             j = i
             while j + 1 < n and seg[j + 1] == seg[i]:
                 j += 1
-            prev, timer = v[i], None
-            for k in range(i + 1, j + 1):
+            # A part starts with no timer pending; its first message is processed normally.
+            prev, timer = p[i], None
+            for k in range(i, j + 1):
                 if timer is not None and timer <= t[k]:
                     fired.append(timer)
                     timer = None
