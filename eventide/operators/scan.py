@@ -9,7 +9,9 @@ global order (no key) puts the whole table into one task.
 from ``approxQuantile``), scans every ``(key, block)`` group in its own window, summarises each
 group into one row, runs the prefix over that small summary and joins the carried-in value back.
 Every task then holds at most about ``rows_per_block`` rows of one key, so a key that holds a
-third of all rows still spreads over many tasks. Inputs that fit one block skip the summary.
+third of all rows still spreads over many tasks. Only keys with more than half a block of rows
+are split (their list is bounded by the number of blocks and is broadcast); the others keep one
+group each and need no summary. Inputs that fit one block skip all of this.
 """
 
 from __future__ import annotations
@@ -148,6 +150,8 @@ def running(
     """
     order = [order] if isinstance(order, str) else list(order)
     rows, multi_block = block_column(df, order[0], rows_per_block, rows_hint)
+    if multi_block and keys:
+        rows = _split_hot_keys_only(rows, keys, (rows_per_block or DEFAULT_ROWS_PER_BLOCK) // 2)
     parts = [*keys, _BLOCK]
     window = Window.partitionBy(*parts).orderBy(*order)
 
@@ -165,7 +169,7 @@ def running(
     carry_cols: dict[str, Column | None] = {s.name: None for s in specs}
     if multi_block:
         order_struct = F.struct(*order) if len(order) > 1 else F.col(order[0])
-        summary = rows.groupBy(*parts).agg(
+        summary = rows.where(F.col(_BLOCK) >= 0).groupBy(*parts).agg(
             *[_summary(s, order_struct).alias(f"_sum_{s.name}") for s in specs]
         )
         carry_window = Window.partitionBy(*keys).orderBy(_BLOCK) if keys else Window.orderBy(_BLOCK)
@@ -182,3 +186,23 @@ def running(
     if multi_block:
         drop += [f"_carry_{s.name}" for s in specs]
     return out.drop(*drop)
+
+
+def _split_hot_keys_only(rows: DataFrame, keys: list[str], threshold: int) -> DataFrame:
+    """Keep block ids only for keys with more than ``threshold`` rows; others get block -1.
+
+    At most ``rows / threshold`` keys qualify, a bound set by the block size, so the hot-key
+    list is broadcast. Block -1 marks a key kept whole, which has nothing to carry in.
+    """
+    hot = (
+        rows.groupBy(*keys).count().where(F.col("count") > F.lit(threshold))
+        .select(*[F.col(k).alias(f"_hot_{k}") for k in keys], F.lit(True).alias("_hot"))
+    )
+    cond = None
+    for k in keys:
+        c = rows[k].eqNullSafe(hot[f"_hot_{k}"])
+        cond = c if cond is None else cond & c
+    joined = rows.join(F.broadcast(hot), cond, "left")
+    return joined.withColumn(
+        _BLOCK, F.when(F.col("_hot"), F.col(_BLOCK)).otherwise(F.lit(-1))
+    ).drop("_hot", *[f"_hot_{k}" for k in keys])
