@@ -133,3 +133,23 @@ def test_room_lookup_each_batch_sees_current_table(spark, small, tmp_path):
     run_until_done(q)
     want = sensor_alerts.with_rooms(tables.readings(spark, small), tables.sensor_rooms(spark, small))
     assert sum(seen) == want.where(F.col("room") != "UNKNOWN ROOM").count()
+
+
+def test_celsius_window_stream_equals_batch(spark, small):
+    from eventide.streaming import dashboard
+
+    got = dashboard.celsius_windows(spark, small).collect()
+    want = {(r.sensor_id, r.window_end): r.avg_celsius for r in sensor_windows.celsius_window_avg(tables.readings(spark, small)).collect()}
+    assert len(got) == len(want)
+    for r in got:
+        w = want[(r.sensor_id, r.window_end)]
+        assert (r.avg_celsius is None and w is None) or abs(r.avg_celsius - w) < 1e-9
+
+
+def test_latest_max_keyed_table(spark, small):
+    from eventide.streaming import dashboard
+
+    root = dashboard.latest_max_table(spark, small)
+    same_rows(dashboard.lookup_latest(spark, root), sensor_windows.latest_window_max(tables.readings(spark, small)))
+    some = [r.sensor_id for r in dashboard.lookup_latest(spark, root).limit(2).collect()]
+    assert sorted(r.sensor_id for r in dashboard.lookup_latest(spark, root, some).collect()) == sorted(some)
