@@ -281,6 +281,47 @@ def with_rooms(readings: DataFrame, rooms: DataFrame) -> DataFrame:
     return room_of(messages, rooms).select("seq", "sensor_id", "room")
 
 
+SILENCE_MS = 600_000
+
+
+def silence_gaps(readings: DataFrame, min_gap_ms: int = SILENCE_MS, **kw) -> DataFrame:
+    """Stretches of event time longer than ``min_gap_ms`` in which a sensor sent nothing.
+
+    Per sensor, messages (once per seq) in event-time order; each pair of consecutive
+    messages further apart than the limit is one silence: from the earlier event time to the
+    later one. Used to find dead or disconnected sensors.
+    """
+    rows = running(
+        readings.select("seq", "sensor_id", "ts_ms"), ["sensor_id"], ["ts_ms", "seq"],
+        [Running("_prev_ts", "last", F.col("ts_ms"), include_current=False)],
+        dedup_on_order=True, **kw,
+    )
+    gap = F.col("ts_ms") - F.col("_prev_ts")
+    return rows.where(gap > F.lit(min_gap_ms)).select(
+        "sensor_id",
+        F.timestamp_millis("_prev_ts").alias("silent_from"),
+        F.timestamp_millis("ts_ms").alias("silent_until"),
+        gap.alias("gap_ms"),
+    )
+
+
+def clock_skew(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per sensor: messages and the typical offset between arrival and event time, in ms.
+
+    The median and the 5th/95th percentiles are approximate (``percentile_approx``), so a
+    sensor with a third of all rows is still summarised in bounded memory. A clock running
+    ahead shows as a negative offset.
+    """
+    offset = F.unix_millis("arrived_at") - F.col("ts_ms")
+    messages = tables.once_per(readings.select("seq", "sensor_id", "ts_ms", "arrived_at"), "seq")
+    return messages.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.percentile_approx(offset, 0.5, accuracy).alias("median_offset_ms"),
+        F.percentile_approx(offset, 0.05, accuracy).alias("p05_offset_ms"),
+        F.percentile_approx(offset, 0.95, accuracy).alias("p95_offset_ms"),
+    )
+
+
 # --- jobs over the input tables -------------------------------------------------------------
 
 
@@ -364,6 +405,14 @@ def sensor_room_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_rooms(tables.readings(spark, data_dir), tables.sensor_rooms(spark, data_dir))
 
 
+def sensor_silence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silence_gaps(tables.readings(spark, data_dir))
+
+
+def sensor_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clock_skew(tables.readings(spark, data_dir))
+
+
 # --- DuckDB reference SQL over the input tables, used by the tests ---------------------------
 
 # Non-NULL messages once per seq, each with the sensor's previous non-NULL message.
@@ -480,3 +529,9 @@ SENSOR_ROOM_LOOKUP_SQL = """
 WITH m AS (SELECT DISTINCT ON (seq) seq, sensor_id FROM readings)
 SELECT m.seq, m.sensor_id, coalesce(r.room, 'UNKNOWN ROOM') AS room FROM m LEFT JOIN sensor_rooms r ON m.sensor_id = r.sensor_id
 """
+SENSOR_SILENCE_GAPS_SQL = """
+WITH m AS (SELECT DISTINCT ON (seq) seq, sensor_id, ts_ms FROM readings),
+p AS (SELECT *, lag(ts_ms) OVER (PARTITION BY sensor_id ORDER BY ts_ms, seq) AS prev_ts FROM m)
+SELECT sensor_id, epoch_ms(prev_ts) AS silent_from, epoch_ms(ts_ms) AS silent_until, ts_ms - prev_ts AS gap_ms
+FROM p WHERE ts_ms - prev_ts > 600000
+"""

@@ -290,3 +290,21 @@ def test_commit_report_counts_rows_around_commit(spark):
     parsed = messages.parse_json_orders(topic(spark, msgs, "orders_json"))
     out = sorted(tuple(r) for r in messages.commit_report(parsed).collect())
     assert out == [("2020-06-29", "12", 1, 2, True), ("2020-06-29", "13", 1, 0, False)]
+
+
+def test_clock_skew_percentiles_close_to_exact(spark, sf001):
+    from eventide.sources import tables
+
+    readings = tables.readings(spark, sf001)
+    got = {r.sensor_id: r for r in sensor_alerts.clock_skew(readings).collect()}
+    offsets = {}
+    for r in readings.dropDuplicates(["seq"]).select(
+        "sensor_id", (F.unix_millis("arrived_at") - F.col("ts_ms")).alias("o")
+    ).collect():
+        offsets.setdefault(r.sensor_id, []).append(r.o)
+    for sensor, values in offsets.items():
+        values.sort()
+        n = len(values)
+        assert got[sensor].messages == n
+        rank = sum(1 for v in values if v <= got[sensor].median_offset_ms)
+        assert abs(rank - n / 2) <= max(2, n * 0.01)
