@@ -153,3 +153,11 @@ def test_latest_max_keyed_table(spark, small):
     same_rows(dashboard.lookup_latest(spark, root), sensor_windows.latest_window_max(tables.readings(spark, small)))
     some = [r.sensor_id for r in dashboard.lookup_latest(spark, root).limit(2).collect()]
     assert sorted(r.sensor_id for r in dashboard.lookup_latest(spark, root, some).collect()) == sorted(some)
+
+
+@pytest.mark.parametrize("skip_first", [False, True])
+def test_stateful_jump_alert_stream_equals_batch(spark, small, skip_first):
+    from eventide.streaming.stateful import jump_alert_streaming_job
+
+    got = jump_alert_streaming_job(spark, small, skip_first=skip_first)
+    same_rows(got, sensor_alerts.jump_alerts(tables.readings(spark, small), skip_first=skip_first))
