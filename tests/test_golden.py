@@ -308,3 +308,63 @@ def test_clock_skew_percentiles_close_to_exact(spark, sf001):
         assert got[sensor].messages == n
         rank = sum(1 for v in values if v <= got[sensor].median_offset_ms)
         assert abs(rank - n / 2) <= max(2, n * 0.01)
+
+
+def test_sql_function_epoch_to_local(spark):
+    from eventide.functions.sql import register_sql_functions
+
+    register_sql_functions(spark)
+    assert spark.sql("SELECT epoch_to_local('1587975971431') AS t").first().t == "2020-04-27 16:26:11"
+
+
+def test_user_hooks_match_built_ins(spark, sf001):
+    import pandas as pd
+
+    from eventide.operators.custom import flat_map, window_apply, window_reduce
+    from eventide.sources import tables
+
+    r = tables.readings(spark, sf001).dropDuplicates(["seq"]).where(F.col("temperature").isNotNull())
+
+    def split_ids(pdf, context):
+        rows = [(s, t) for s, sid in zip(pdf["seq"], pdf["sensor_id"]) for t in sid.split(context)]
+        return pd.DataFrame(rows, columns=["seq", "token"])
+
+    tokens = flat_map(r.select("seq", "sensor_id"), split_ids, "seq long, token string", setup=lambda: "_")
+    assert tokens.count() == r.select(F.explode(F.split("sensor_id", "_"))).count()
+
+    def min_max(pdf):
+        return pd.DataFrame({
+            "sensor_id": [pdf["sensor_id"].iloc[0]], "window_end_ms": [pdf["window_end_ms"].iloc[0]],
+            "lo": [pdf["temperature"].min()], "hi": [pdf["temperature"].max()],
+        })
+
+    applied = window_apply(r, ["sensor_id"], "ts_ms", 1_800_000, min_max, "sensor_id string, window_end_ms long, lo double, hi double")
+    builtin = r.groupBy("sensor_id", (F.col("ts_ms") - F.pmod("ts_ms", F.lit(1_800_000)) + 1_800_000).alias("window_end_ms")).agg(
+        F.min("temperature").alias("lo"), F.max("temperature").alias("hi")
+    )
+    assert sorted(tuple(x) for x in applied.collect()) == sorted(tuple(x) for x in builtin.collect())
+
+    def part(g):
+        return pd.DataFrame({
+            "sensor_id": [g["sensor_id"].iloc[0]], "window_start_ms": [g["window_start_ms"].iloc[0]],
+            "window_end_ms": [g["window_end_ms"].iloc[0]], "s": [g["temperature"].sum()], "n": [len(g)],
+        })
+
+    def merge(g):
+        return pd.DataFrame({
+            "sensor_id": [g["sensor_id"].iloc[0]], "window_end_ms": [g["window_end_ms"].iloc[0]],
+            "avg": [g["s"].sum() / g["n"].sum()],
+        })
+
+    reduced = window_reduce(
+        r, ["sensor_id"], "ts_ms", 1_800_000, part, merge,
+        "sensor_id string, window_start_ms long, window_end_ms long, s double, n long",
+        "sensor_id string, window_end_ms long, avg double",
+    ).collect()
+    want = {
+        (x.sensor_id, x.e): x.avg
+        for x in r.groupBy("sensor_id", (F.col("ts_ms") - F.pmod("ts_ms", F.lit(1_800_000)) + 1_800_000).alias("e"))
+        .agg(F.avg("temperature").alias("avg")).collect()
+    }
+    assert len(reduced) == len(want)
+    assert all(abs(x.avg - want[(x.sensor_id, x.window_end_ms)]) < 1e-9 for x in reduced)
