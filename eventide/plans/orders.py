@@ -201,6 +201,8 @@ def scan_delimited(
     return df.select(*[F.col(f"_c{i}").alias(name) for i, (name, _) in sorted(fields.items())])
 
 
+# Fields of the Q3 result file, by position.
+Q3_RESULT_FIELDS = {0: ("orderkey", "bigint"), 1: ("revenue", "double"), 2: ("orderdate", "date"), 3: ("priority", "string")}
 # Positions of the line-item fields the Q3 job loads from its text export.
 Q3_LINEITEM_FIELDS = {0: ("id", "bigint"), 5: ("extd_price", "double"), 6: ("discount", "double"), 10: ("ship_date", "string")}
 
@@ -237,11 +239,18 @@ def order_hourly_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shipping_priority_q3(spark: SparkSession, data_dir: str) -> DataFrame:
-    return shipping_priority(
+    """Q3 over the TPC-H tables; the sorted result is also written as '|'-delimited text
+    below the shared folder (part files in sort order) and read back."""
+    from eventide.session import run_dir
+
+    result = shipping_priority(
         tables.table(spark, data_dir, "customer"),
         tables.table(spark, data_dir, "orders"),
         tables.table(spark, data_dir, "lineitem"),
     )
+    path = f"{run_dir(spark, 'shipping_priority_q3')}/result"
+    write_delimited(result, path)
+    return scan_delimited(spark, path, Q3_RESULT_FIELDS, 4)
 
 
 def q3_fields_from_delimited(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,3 +69,8 @@ def messages_once(df: DataFrame) -> DataFrame:
 def once_per(df: DataFrame, key: str) -> DataFrame:
     """One row per value of ``key`` where equal keys are exact copies (redelivery or replay)."""
     return df.dropDuplicates([key])
+
+
+def inline_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Literal rows as a table, such as a handful of control rules."""
+    return spark.createDataFrame(rows, schema)

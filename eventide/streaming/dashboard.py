@@ -56,7 +56,9 @@ def celsius_windows(spark: SparkSession, data_dir: str, *, files: int = 4) -> Da
         ).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     _run(spark, _replayed(spark, data_dir, run, files), run, partials, 1_000, emit)
-    return spark.read.schema("sensor_id string, window_end timestamp, avg_celsius double").parquet(out)
+    return spark.read.schema("sensor_id string, window_end timestamp, avg_celsius double").parquet(out).select(
+        "sensor_id", "window_end", "avg_celsius"
+    )
 
 
 def latest_max_table(spark: SparkSession, data_dir: str, *, files: int = 4) -> str:

@@ -35,7 +35,7 @@ def folder_stream(spark: SparkSession, path: str, schema, *, max_files: int | No
     return reader.parquet(path)
 
 
-def stage_files(df: DataFrame, path: str, files: int, order: list[str]) -> str:
+def stage_files(df: DataFrame, path: str, files: int, order: list[str], fmt: str = "parquet") -> str:
     """Write ``df`` as a replayable log: ``files`` folders cut by ranges of ``order``, in order.
 
     A file stream picks up files by modification time, so the ranges are written one after
@@ -53,7 +53,7 @@ def stage_files(df: DataFrame, path: str, files: int, order: list[str]) -> str:
             cond = cond & (col >= F.lit(lo))
         if hi is not None:
             cond = cond & (col < F.lit(hi))
-        df.where(cond).sortWithinPartitions(*order).write.mode("append").parquet(path)
+        df.where(cond).sortWithinPartitions(*order).write.mode("append").format(fmt).save(path)
     return path
 
 

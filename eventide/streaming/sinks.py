@@ -105,3 +105,14 @@ def delivered(spark: SparkSession, ledger: str, batch_id: int) -> bool:
 
 def record_delivery(spark: SparkSession, ledger: str, batch_id: int) -> None:
     touch(spark, f"{ledger}/{batch_id}.done")
+
+
+def insert_select(df: DataFrame, table: str, checkpoint: str, trigger: dict | None = None):
+    """Continuous ``INSERT INTO table SELECT ...``: columns are matched by position, as in SQL.
+
+    Several queries may read the same source, each with its own checkpoint.
+    """
+    target = df.sparkSession.table(table).columns
+    renamed = df.toDF(*target[: len(df.columns)])
+    trigger = trigger or {"availableNow": True}
+    return renamed.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger).toTable(table)

@@ -21,13 +21,20 @@ from eventide.operators.scan import Running, running
 from eventide.operators.watermark import window_end_ms
 from eventide.streaming import sinks
 
-_MERGE = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
-_PARTIAL = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
+_MERGE = {
+    "sum": F.sum,
+    "count": F.sum,
+    "min": F.min,
+    "max": F.max,
+    "set": lambda c: F.array_distinct(F.flatten(F.collect_list(c))),
+}
+_PARTIAL = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max, "set": F.collect_set}
 
 
 @dataclass(frozen=True)
 class Partial:
-    """A mergeable partial aggregate: ``kind`` of ``expr`` (sum, count, min or max)."""
+    """A mergeable partial aggregate: ``kind`` of ``expr`` (sum, count, min, max, or set for
+    exact distinct counts of small groups)."""
 
     name: str
     kind: str
@@ -68,11 +75,14 @@ def exact_window_batch(
     delay_ms: int,
     ts_ms: str = "ts_ms",
     order: str = "seq",
+    dedup: bool = True,
 ) -> DataFrame:
-    """Process one micro-batch; returns the windows it closes (keys, end_ms, partials)."""
+    """Process one micro-batch; returns the windows it closes (keys, end_ms, partials).
+
+    With ``dedup`` rows repeating an ``order`` value are copies and count once."""
     keys = [k for k, _ in state.keys]
     open_windows, prev_max = state.load(batch_id)
-    rows = running(batch, [], order, [Running("_before", "max", F.col(ts_ms), include_current=False)], dedup_on_order=True)
+    rows = running(batch, [], order, [Running("_before", "max", F.col(ts_ms), include_current=False)], dedup_on_order=dedup)
     prior = F.greatest(F.col("_before"), F.lit(prev_max).cast("long")) if prev_max is not None else F.col("_before")
     rows = rows.withColumn("_wm", prior - F.lit(delay_ms)).withColumn("end_ms", window_end_ms(ts_ms, size_ms))
     accepted = rows.where(F.col("_wm").isNull() | ((F.col("end_ms") - F.lit(1)) > F.col("_wm")))
@@ -105,12 +115,16 @@ def exact_window_stream(
     checkpoint: str,
     emit: Callable[[DataFrame, int], None],
     trigger: dict | None = None,
+    order: str = "seq",
+    dedup: bool = True,
 ):
     """Start the exact windowing query; ``emit(closed_windows, batch_id)`` must be idempotent."""
     state = WindowState(spark, state_path, keys, partials)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        closed = exact_window_batch(state, batch, batch_id, size_ms=size_ms, delay_ms=delay_ms)
+        closed = exact_window_batch(
+            state, batch, batch_id, size_ms=size_ms, delay_ms=delay_ms, order=order, dedup=dedup
+        )
         emit(closed, batch_id)
 
     trigger = trigger or {"availableNow": True}

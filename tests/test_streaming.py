@@ -161,3 +161,10 @@ def test_stateful_jump_alert_stream_equals_batch(spark, small, skip_first):
 
     got = jump_alert_streaming_job(spark, small, skip_first=skip_first)
     same_rows(got, sensor_alerts.jump_alerts(tables.readings(spark, small), skip_first=skip_first))
+
+
+def test_order_window_stats_from_csv_stream(spark, small):
+    from eventide.plans import orders
+    from eventide.streaming.orders import order_window_stats_stream
+
+    same_rows(order_window_stats_stream(spark, small), orders.window_order_stats(tables.web_orders(spark, small)))
