@@ -73,9 +73,13 @@ def text_table_options(sep: str = "|") -> dict[str, str]:
 
 def add_partitions(spark: SparkSession, table: str, location: str, parts: list[dict[str, str]]) -> None:
     """Publish partitions: a catalog entry and a ``_SUCCESS`` marker in each folder."""
+    if not parts:
+        return
+    specs = " ".join(
+        "PARTITION (" + ", ".join(f"{k} = '{_sql_escape(v)}'" for k, v in p.items()) + ")" for p in parts
+    )
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
     for p in parts:
-        spec = ", ".join(f"{k} = '{_sql_escape(v)}'" for k, v in p.items())
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec})")
         folder = "/".join(f"{k}={v}" for k, v in p.items())
         touch(spark, f"{location}/{folder}/_SUCCESS")
 
