@@ -168,3 +168,27 @@ def test_order_window_stats_from_csv_stream(spark, small):
     from eventide.streaming.orders import order_window_stats_stream
 
     same_rows(order_window_stats_stream(spark, small), orders.window_order_stats(tables.web_orders(spark, small)))
+
+
+def test_insert_select_by_position_from_one_source(spark, small, tmp_path):
+    from eventide.sources.messages import lenient_rows
+    from eventide.streaming.replay import run_until_done, topic_messages_stream
+    from eventide.streaming.sinks import insert_select, recreate_table
+
+    recreate_table(spark, "rows_by_position", "a STRING, b STRING", "parquet", str(tmp_path / "t1"))
+    recreate_table(spark, "first_values", "a STRING", "parquet", str(tmp_path / "t2"))
+    stream = topic_messages_stream(spark, small, ["rows_pipe"])
+    rows = lenient_rows(stream.select("value"), ["column1", "column2"])
+    q1 = insert_select(rows, "rows_by_position", str(tmp_path / "c1"))
+    q2 = insert_select(rows.select("column1"), "first_values", str(tmp_path / "c2"))
+    run_until_done(q1, q2)
+    want = messages.lenient_pipe_rows(spark, small).select(F.col("column1").alias("a"), F.col("column2").alias("b"))
+    same_rows(spark.table("rows_by_position"), want)
+    assert spark.table("first_values").count() == want.count()
+
+
+def test_print_lines_format(spark):
+    rows = spark.createDataFrame([("a", None), ("", "b")], "value1 string, value2 string")
+    assert sorted(r.line for r in etl.print_lines(rows, "print_table", ["value1", "value2"]).collect()) == [
+        "print_table> +I(,b)", "print_table> +I(a,null)"
+    ]
