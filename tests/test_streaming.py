@@ -192,3 +192,13 @@ def test_print_lines_format(spark):
     assert sorted(r.line for r in etl.print_lines(rows, "print_table", ["value1", "value2"]).collect()) == [
         "print_table> +I(,b)", "print_table> +I(a,null)"
     ]
+
+
+def test_text_part_files_stay_under_the_size_cap(spark, small):
+    import glob
+
+    lines = etl.readings_text_by_event_day(spark, small, max_file_bytes=4096)
+    assert lines.count() == tables.readings(spark, small).dropDuplicates(["seq"]).count()
+    root = lines.inputFiles()[0].split("/day=")[0].removeprefix("file:")
+    files = glob.glob(f"{root}/day=*/batch=*/part-*")
+    assert len(files) > 1 and max(os.path.getsize(f) for f in files) <= 4096
