@@ -535,3 +535,18 @@ p AS (SELECT *, lag(ts_ms) OVER (PARTITION BY sensor_id ORDER BY ts_ms, seq) AS
 SELECT sensor_id, epoch_ms(prev_ts) AS silent_from, epoch_ms(ts_ms) AS silent_until, ts_ms - prev_ts AS gap_ms
 FROM p WHERE ts_ms - prev_ts > 600000
 """
+SENSOR_ID_TOKENS_SQL = """
+WITH m AS (SELECT DISTINCT ON (seq) seq, sensor_id FROM readings WHERE temperature >= 25),
+s AS (SELECT seq, sensor_id, rtrim(sensor_id, '_') AS st FROM m),
+a AS (
+  SELECT seq, CASE WHEN st = '' AND sensor_id <> '' THEN []::VARCHAR[] ELSE string_split(st, '_') END AS parts FROM s
+)
+SELECT seq, CAST(i AS INTEGER) AS pos, parts[i] AS token FROM a, range(1, len(parts) + 1) r(i)
+"""
+RESUMABLE_READING_INGEST_SQL = """
+SELECT DISTINCT ON (seq) seq, sensor_id, ts_ms, temperature, arrived_at FROM readings
+"""
+READINGS_PARQUET_BY_LOAD_DAY_SQL = """
+SELECT sensor_id, ts_ms, temperature, strftime(arrived_at, '%Y%m%d') AS day
+FROM (SELECT DISTINCT ON (seq) * FROM readings)
+"""

@@ -367,3 +367,7 @@ LATE_DATA_REPORT_SQL = (
     + "SELECT sensor_id, count(*) AS messages, count(*) FILTER (WHERE ts_ms < wm_ms) AS late_messages, "
     "max(wm_ms - ts_ms) FILTER (WHERE ts_ms < wm_ms) AS max_lateness_ms FROM w GROUP BY sensor_id"
 )
+# Per-second mean temperature over all sensors, labelled by the window end as UTC text.
+GLOBAL_WINDOW_AVG_SQL = _window_sql(
+    1_000, "", "strftime(epoch_ms(end_ms), '%Y-%m-%dT%H:%M:%S') AS end_iso, avg(temperature) AS avg_temp"
+)
