@@ -202,3 +202,19 @@ def test_text_part_files_stay_under_the_size_cap(spark, small):
     root = lines.inputFiles()[0].split("/day=")[0].removeprefix("file:")
     files = glob.glob(f"{root}/day=*/batch=*/part-*")
     assert len(files) > 1 and max(os.path.getsize(f) for f in files) <= 4096
+
+
+@pytest.mark.parametrize("files", [2, 7])
+def test_stream_results_do_not_depend_on_batch_cuts(spark, small, files):
+    from eventide.plans import orders
+    from eventide.streaming.orders import order_window_stats_stream
+    from eventide.streaming.stateful import jump_alert_streaming_job
+
+    same_rows(
+        order_window_stats_stream(spark, small, files=files),
+        orders.window_order_stats(tables.web_orders(spark, small)),
+    )
+    same_rows(
+        jump_alert_streaming_job(spark, small, files=files),
+        sensor_alerts.jump_alerts(tables.readings(spark, small)),
+    )
