@@ -550,3 +550,10 @@ READINGS_PARQUET_BY_LOAD_DAY_SQL = """
 SELECT sensor_id, ts_ms, temperature, strftime(arrived_at, '%Y%m%d') AS day
 FROM (SELECT DISTINCT ON (seq) * FROM readings)
 """
+READINGS_TEXT_BY_EVENT_DAY_SQL = """
+WITH m AS (SELECT DISTINCT ON (seq) seq, sensor_id, ts_ms, temperature FROM readings)
+SELECT strftime(timezone('Asia/Shanghai', epoch_ms(ts_ms)::TIMESTAMPTZ), '%Y%m%d') AS day,
+       'SensorReading{id=''' || sensor_id || ''', timestamp=' || CAST(ts_ms AS VARCHAR) || ', temperature='
+       || coalesce(CAST(temperature AS VARCHAR), 'null') || '}' AS line
+FROM m
+"""
