@@ -174,21 +174,33 @@ def early_window_counts(
         F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("readings"), F.lit(False).alias("final"),
     )
 
-    # The closing watermark: the first message whose watermark reaches end - 1 ms. Sorting the
-    # messages' watermarks and the windows' thresholds together by value (descending, messages
-    # first on ties) makes it a running minimum over the messages before each threshold.
-    closes = rows.where(F.col("wm_ms").isNotNull()).select(
-        (-F.col("wm_ms")).alias("_v"), F.lit(0).alias("_tag"), F.struct(F.col(order), F.col("wm_ms")).alias("_m"),
+    # The closing watermark: the first message whose watermark reaches end - 1 ms. Window ends
+    # are whole slots, so that message either has a watermark of exactly end - 1 ms (an equi-join)
+    # or is the first message of a later slot, i.e. a tick. Ticks and distinct window ends are
+    # bounded by the time span, not the row count, so the scan over them is small: sorted by value
+    # (descending, ticks first on ties), each end takes the earliest tick at or above it.
+    ends = windows.select("end_ms").distinct()
+    tick_struct = F.struct(F.col("_tick_seq").alias(order), F.col("_tick_wm").alias("wm_ms"))
+    marks_close = ticks.select(
+        (-F.col("_tick_wm")).alias("_v"), F.lit(0).alias("_tag"), tick_struct.alias("_m"),
         F.lit(None).cast("long").alias("end_ms"),
     ).unionByName(
-        windows.select("end_ms").distinct().select(
+        ends.select(
             (-(F.col("end_ms") - F.lit(1))).alias("_v"), F.lit(1).alias("_tag"),
             F.lit(None).cast(f"struct<{order}:bigint,wm_ms:bigint>").alias("_m"), "end_ms",
         )
     )
-    closing = running(closes, [], ["_v", "_tag"], [Running("_first", "min", F.col("_m"), include_current=False)],
-                      rows_per_block=rows_per_block, rows_hint=2 * n).where(F.col("_tag") == 1).select(
-        "end_ms", F.col("_first.wm_ms").alias("_close_wm")
+    by_tick = running(marks_close, [], ["_v", "_tag"], [Running("_first", "min", F.col("_m"), include_current=False)],
+                      rows_per_block=rows_per_block).where(F.col("_tag") == 1).select("end_ms", "_first")
+    targets = ends.select((F.col("end_ms") - F.lit(1)).alias("_target"))
+    exact = (
+        rows.select(order, "wm_ms")
+        .join(targets, F.col("wm_ms") == F.col("_target"))
+        .groupBy((F.col("_target") + F.lit(1)).alias("end_ms"))
+        .agg(F.min(F.struct(F.col(order), F.col("wm_ms"))).alias("_exact"))
+    )
+    closing = by_tick.join(exact, "end_ms", "full").select(
+        "end_ms", F.least(F.col("_first"), F.col("_exact")).getField("wm_ms").alias("_close_wm")
     )
     final = windows.join(closing, "end_ms", "left").select(
         *keys, "end_ms", F.timestamp_millis("_close_wm").alias("eval_time"),

@@ -101,3 +101,29 @@ def test_hourly_distinct_counts_within_five_percent(spark, sf001):
     exact_users = {r.h: r.u for r in users}
     late_free = [s for s in got if s in exact_users]
     assert all(abs(got[s].users_approx - exact_users[s]) <= 0.05 * exact_users[s] + 1 for s in late_free)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_early_window_final_rows_carry_the_closing_watermark(spark, data_root, scale):
+    from eventide.plans import sensor_windows
+
+    d = os.path.join(data_root, scale)
+    rows = messages(spark, d)
+    wms, top = [], None
+    for r in rows:
+        wms.append(None if top is None else top - 5_000)
+        top = r.ts_ms if top is None else max(top, r.ts_ms)
+
+    def closing(end_ms):
+        for wm in wms:
+            if wm is not None and wm >= end_ms - 1:
+                return wm
+        return None
+
+    out = sensor_windows.early_counts(tables.readings(spark, d)).where("final").collect()
+    assert out
+    for r in out:
+        end_ms = int(r.window_end.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+        want = closing(end_ms)
+        got = None if r.eval_time is None else int(round(r.eval_time.replace(tzinfo=dt.timezone.utc).timestamp() * 1000))
+        assert got == want
