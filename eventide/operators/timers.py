@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.scan import Running, running
+from eventide.session import shared_dir
 
 SEGMENTS_PER_GROUP = 4096
 
@@ -56,6 +57,10 @@ def rising_warnings(
         with_rise.withColumn("_cut", (falls | quiet).cast("long")), ["sensor_id"], "seq",
         [Running("seg", "sum", F.col("_cut"))], rows_per_block=rows_per_block, rows_hint=n,
     )
+    # Both the part starts and the fold read the segmented rows; a reliable checkpoint in the
+    # shared folder computes the three scans once and cuts the lineage.
+    shared_dir(readings.sparkSession)
+    segmented = segmented.select("seq", "sensor_id", "temperature", "prev", "t", "seg").checkpoint(eager=True)
     starts = segmented.groupBy("sensor_id", "seg").agg(F.min(F.struct("seq", "t")).alias("_s")).select(
         "sensor_id", "seg", F.col("_s.t").alias("start_t"), (-F.col("seg")).alias("_neg")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.scan import Running, running
+from eventide.session import shared_dir
 from eventide.operators.watermark import (
     window_closed,
     window_end_ms,
@@ -134,6 +135,10 @@ def early_window_counts(
     rows = classify_windows(
         df, size_ms, ts_ms=ts_ms, order=order, delay_ms=delay_ms, rows_per_block=rows_per_block, rows_hint=n
     )
+    # Five consumers read the classified rows; a reliable checkpoint in the shared folder computes
+    # them once and cuts the lineage.
+    shared_dir(df.sparkSession)
+    rows = rows.checkpoint(eager=True)
     # The watermark never falls along the order, so the message that moves it into a new slot
     # is the earliest message whose watermark lies in that slot: a grouped minimum, no scan.
     slot = F.floor(F.col("wm_ms") / F.lit(every_ms))

@@ -30,6 +30,9 @@ def shared_dir(spark: SparkSession) -> str:
         # In local mode every task runs on this machine, so a local folder is shared by all.
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventide-"))
         value = spark.sparkContext.getCheckpointDir()
+    if not spark.sparkContext.getCheckpointDir():
+        # DataFrame.checkpoint writes below the context's folder; point it at the shared one.
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 
