@@ -52,25 +52,25 @@ class Running:
 
 def block_column(
     df: DataFrame, order: str, rows_per_block: int | None = None, rows_hint: int | None = None
-) -> tuple[DataFrame, bool]:
+) -> tuple[DataFrame, bool, int]:
     """Add ``_blk``, a block id that is non-decreasing in ``order`` and bounds rows per block.
 
     Counting the input decides whether one block is enough; otherwise approximate quantiles of
     ``order`` give at most ``MAX_BLOCKS`` split points, applied by a JVM-side binary search
-    (``Bucketizer``). Equal order values always share a block. Returns the frame and whether
-    it has more than one block. ``rows_hint``, an upper bound on the rows of ``df`` known to the
+    (``Bucketizer``). Equal order values always share a block. Returns the frame, whether it has
+    more than one block, and the rows a block holds on average. ``rows_hint``, an upper bound on the rows of ``df`` known to the
     caller, saves the count (which would run the whole lineage of ``df`` once more).
     """
     rows_per_block = rows_per_block or DEFAULT_ROWS_PER_BLOCK
     n = rows_hint if rows_hint is not None else df.select(order).count()
     if n <= rows_per_block:
-        return df.withColumn(_BLOCK, F.lit(0)), False
+        return df.withColumn(_BLOCK, F.lit(0)), False, n
     blocks = min(MAX_BLOCKS, math.ceil(n / rows_per_block))
     probs = [i / blocks for i in range(1, blocks)]
     splits = df.approxQuantile(order, probs, 0.25 / blocks)
     splits = sorted(set(float(s) for s in splits if s is not None))
     if not splits:
-        return df.withColumn(_BLOCK, F.lit(0)), False
+        return df.withColumn(_BLOCK, F.lit(0)), False, n
     from pyspark.ml.feature import Bucketizer
 
     bucketizer = Bucketizer(
@@ -78,7 +78,7 @@ def block_column(
     )
     out = bucketizer.transform(df.withColumn("_blk_in", F.col(order).cast("double")))
     out = out.withColumn(_BLOCK, F.col("_blk_out").cast("int")).drop("_blk_in", "_blk_out")
-    return out, True
+    return out, True, math.ceil(n / (len(splits) + 1))
 
 
 def _in_block(spec: Running, window) -> Column:
@@ -149,9 +149,9 @@ def running(
     ``rows_hint`` is an optional upper bound on the input rows (see ``block_column``).
     """
     order = [order] if isinstance(order, str) else list(order)
-    rows, multi_block = block_column(df, order[0], rows_per_block, rows_hint)
+    rows, multi_block, block_rows = block_column(df, order[0], rows_per_block, rows_hint)
     if multi_block and keys:
-        rows = _split_hot_keys_only(rows, keys, (rows_per_block or DEFAULT_ROWS_PER_BLOCK) // 2)
+        rows = _split_hot_keys_only(rows, keys, max(1, block_rows // 2))
     parts = [*keys, _BLOCK]
     window = Window.partitionBy(*parts).orderBy(*order)
 
@@ -177,7 +177,11 @@ def running(
             *parts,
             *[_carry(s, F.col(f"_sum_{s.name}"), carry_window).alias(f"_carry_{s.name}") for s in specs],
         )
-        out = out.join(carry, on=parts, how="left")
+        carry = carry.select(*[F.col(p).alias(f"_c{p}") for p in parts], *[f"_carry_{s.name}" for s in specs])
+        cond = F.col(_BLOCK) == F.col(f"_c{_BLOCK}")
+        for k in keys:
+            cond = cond & F.col(k).eqNullSafe(F.col(f"_c{k}"))
+        out = out.join(carry, cond, "left").drop(*[f"_c{p}" for p in parts])
         carry_cols = {s.name: F.col(f"_carry_{s.name}") for s in specs}
 
     for s in specs:
@@ -191,8 +195,9 @@ def running(
 def _split_hot_keys_only(rows: DataFrame, keys: list[str], threshold: int) -> DataFrame:
     """Keep block ids only for keys with more than ``threshold`` rows; others get block -1.
 
-    At most ``rows / threshold`` keys qualify, a bound set by the block size, so the hot-key
-    list is broadcast. Block -1 marks a key kept whole, which has nothing to carry in.
+    With ``threshold`` half a block, at most twice the number of blocks (itself capped by
+    ``MAX_BLOCKS``) keys qualify, so the hot-key list has a fixed bound and is broadcast. Block -1
+    marks a key kept whole, which has nothing to carry in.
     """
     hot = (
         rows.groupBy(*keys).count().where(F.col("count") > F.lit(threshold))

@@ -65,7 +65,7 @@ def test_hot_key_is_spread_over_bounded_groups(spark):
         F.when(F.col("id") % 10 == 0, F.concat(F.lit("k"), (F.col("id") % 97).cast("string"))).otherwise(F.lit("hot")).alias("key"),
         F.lit(1).cast("long").alias("one"),
     )
-    rows, multi = block_column(df, "seq", per_block)
+    rows, multi, _ = block_column(df, "seq", per_block)
     assert multi
     groups = rows.groupBy(_BLOCK).count().agg(F.max("count")).first()[0]
     assert groups <= 2 * per_block
