@@ -386,3 +386,18 @@ def test_keyed_table_upsert_rewrites_touched_buckets_idempotently(spark, tmp_pat
     keyed_table_upsert(batch([("b", 0, "stale")]), 2, root, "k", "o", ["v"], schema, buckets=4)
     got = sorted((r.k, r.v) for r in keyed_table_current(spark, root, schema).collect())
     assert got == [("a", "z"), ("b", "y"), ("c", "w")]
+
+
+def test_running_sum_with_null_keys_across_blocks(spark):
+    from eventide.operators.scan import Running, running
+
+    rows = [(i, None if i % 3 == 0 else f"k{i % 2}", 1) for i in range(1, 40)]
+    df = spark.createDataFrame(rows, "seq long, k string, one long")
+    want = {}
+    counts = {}
+    for seq, k, _ in rows:
+        counts[k] = counts.get(k, 0) + 1
+        want[seq] = counts[k]
+    for blocks in (None, 4):
+        out = running(df, ["k"], "seq", [Running("c", "sum", F.col("one"))], rows_per_block=blocks).collect()
+        assert {r.seq: r.c for r in out} == want
