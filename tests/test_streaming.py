@@ -218,3 +218,17 @@ def test_stream_results_do_not_depend_on_batch_cuts(spark, small, files):
         jump_alert_streaming_job(spark, small, files=files),
         sensor_alerts.jump_alerts(tables.readings(spark, small)),
     )
+
+
+def test_jdbc_upsert_ignores_older_replays(spark, tmp_path):
+    from eventide.streaming.jdbc import DERBY_DRIVER, execute, upsert_batch
+
+    url = f"jdbc:derby:{tmp_path}/db;create=true"
+    execute(spark, url, "CREATE TABLE T (sensor VARCHAR(16) PRIMARY KEY, temp DOUBLE)")
+    schema = "sensor string, temp double, seq long"
+    types = "SENSOR VARCHAR(16), TEMP DOUBLE"
+    upsert_batch(spark, spark.createDataFrame([("a", 1.0, 1), ("a", 2.0, 2), ("b", 5.0, 3)], schema), 0, url, "T", "sensor", "temp", "seq", types)
+    upsert_batch(spark, spark.createDataFrame([("a", 9.0, 1), ("b", 6.0, 4)], schema), 1, url, "T", "sensor", "temp", "seq", types)
+    upsert_batch(spark, spark.createDataFrame([("a", 9.0, 1), ("b", 6.0, 4)], schema), 1, url, "T", "sensor", "temp", "seq", types)
+    got = spark.read.format("jdbc").option("url", url).option("dbtable", "T").option("driver", DERBY_DRIVER).load()
+    assert sorted((r.SENSOR, r.TEMP) for r in got.collect()) == [("a", 2.0), ("b", 6.0)]
