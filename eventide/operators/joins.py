@@ -44,7 +44,7 @@ def asof_latest(
     ``values`` maps output names to expressions over ``control``. Rows repeating an order value
     are copies and kept once. Returns the data rows only, with the value columns added.
     """
-    control_cols = {name: expr for name, expr in values.items()}
+    control_cols = dict(values)
     data_cols = data.columns
     tagged_data = data.select(
         *data_cols,
