@@ -232,3 +232,12 @@ def test_jdbc_upsert_ignores_older_replays(spark, tmp_path):
     upsert_batch(spark, spark.createDataFrame([("a", 9.0, 1), ("b", 6.0, 4)], schema), 1, url, "T", "sensor", "temp", "seq", types)
     got = spark.read.format("jdbc").option("url", url).option("dbtable", "T").option("driver", DERBY_DRIVER).load()
     assert sorted((r.SENSOR, r.TEMP) for r in got.collect()) == [("a", 2.0), ("b", 6.0)]
+
+
+def test_freezing_alarm_main_and_side_outputs(spark, small):
+    from eventide.streaming.side_outputs import freezing_alarm_stream
+
+    main, side = freezing_alarm_stream(spark, small)
+    want_main, want_side = sensor_alerts.freezing_alarms(tables.readings(spark, small))
+    same_rows(main, want_main)
+    same_rows(side, want_side)
