@@ -59,3 +59,56 @@ def freezing_alarm_stream(spark: SparkSession, data_dir: str) -> tuple[DataFrame
         "seq", "sensor_id", "message"
     )
     return main, side
+
+
+def late_split_stream(spark: SparkSession, data_dir: str, *, delay_ms: int = 5_000, files: int = 4) -> tuple[DataFrame, DataFrame]:
+    """(on-time rows, late rows) of the readings replayed as a stream in arrival order.
+
+    A row is late when its event time is below the largest event time of all earlier rows minus
+    ``delay_ms``; the largest event time so far is stored per batch id, so each micro-batch
+    continues from the previous one and a retried batch recomputes the same split.
+    """
+    from eventide.operators.scan import Running, running
+    from eventide.operators.watermark import event_time
+    from eventide.streaming import sinks
+    from eventide.streaming.replay import folder_stream, stage_files
+
+    run = run_dir(spark, "late_split_stream")
+    raw = tables.readings(spark, data_dir)
+    log = stage_files(raw, f"{run}/log", files, ["seq"])
+    rows = readings_stream(spark, data_dir, source=folder_stream(spark, log, raw.schema, max_files=1))
+    state_path, main_path, side_path = f"{run}/state", f"{run}/main", f"{run}/side"
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        prev = sinks.latest_batch_state(spark, state_path, batch_id, "max_ts bigint").agg(F.max("max_ts")).first()[0]
+        scanned = running(batch, [], "seq", [Running("_before", "max", F.col("ts_ms"), include_current=False)],
+                          dedup_on_order=True)
+        before = F.col("_before") if prev is None else F.greatest(F.col("_before"), F.lit(prev))
+        flagged = scanned.withColumn("late", F.coalesce(F.col("ts_ms") < before - F.lit(delay_ms), F.lit(False)))
+        out = flagged.select("seq", "sensor_id", event_time("ts_ms").alias("event_time"), "temperature", "late")
+        out.persist()
+        try:
+            out.where(~F.col("late")).write.mode("overwrite").parquet(f"{main_path}/batch={batch_id}")
+            out.where(F.col("late")).write.mode("overwrite").parquet(f"{side_path}/batch={batch_id}")
+        finally:
+            out.unpersist()
+        top = batch.agg(F.max("ts_ms")).first()[0]
+        seen = [v for v in (prev, top) if v is not None]
+        sinks.write_batch_state(
+            spark.createDataFrame([(max(seen) if seen else None,)], "max_ts bigint"), state_path, batch_id
+        )
+
+    query = rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{run}/checkpoint").trigger(
+        availableNow=True
+    ).start()
+    run_until_done(query)
+    schema = "seq bigint, sensor_id string, event_time timestamp, temperature double, late boolean"
+    cols = ["seq", "sensor_id", "event_time", "temperature", "late"]
+    read = [spark.read.schema(schema).parquet(p).select(*cols) for p in (main_path, side_path)]
+    return read[0], read[1]
+
+
+def late_readings_split_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both outputs of the streamed lateness split, read back together with their ``late`` flag."""
+    on_time, late = late_split_stream(spark, data_dir)
+    return on_time.unionByName(late)

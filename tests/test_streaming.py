@@ -241,3 +241,13 @@ def test_freezing_alarm_main_and_side_outputs(spark, small):
     want_main, want_side = sensor_alerts.freezing_alarms(tables.readings(spark, small))
     same_rows(main, want_main)
     same_rows(side, want_side)
+
+
+def test_late_split_stream_equals_batch(spark, small):
+    from eventide.streaming.side_outputs import late_split_stream
+
+    on_time, late = late_split_stream(spark, small)
+    want_on_time, want_late = sensor_windows.late_outputs(tables.readings(spark, small))
+    same_rows(on_time, want_on_time)
+    same_rows(late, want_late)
+    assert late.count() > 0
