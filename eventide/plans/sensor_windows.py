@@ -87,15 +87,24 @@ def latest_window_max(readings: DataFrame, size_ms: int = 10 * SECOND, **kw) ->
 def room_celsius_window_avg(
     readings: DataFrame, rooms: DataFrame, size_ms: int = MINUTE, **kw
 ) -> DataFrame:
-    """Mean Celsius and distinct sensors per room and window."""
+    """Mean Celsius and distinct sensors per room and window.
+
+    Rows are first reduced to one partial (sum, count) per sensor and window, so the room
+    lookup joins partials rather than readings; each partial is one sensor of its room.
+    """
     rows = classify_windows(readings, size_ms, **kw).where(~F.col("closed"))
-    with_room = room_of(rows, rooms)
+    partial = rows.groupBy("sensor_id", "end_ms").agg(
+        F.sum(celsius("temperature")).alias("_s"), F.count("temperature").alias("_n")
+    )
+    with_room = room_of(partial, rooms)
     out = with_room.groupBy("room", "end_ms").agg(
-        F.avg(celsius("temperature")).alias("avg_celsius"),
-        F.countDistinct("sensor_id").alias("sensors"),
+        F.sum("_s").alias("_s"), F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("sensors")
     )
     return out.select(
-        "room", F.timestamp_millis("end_ms").alias("window_end"), "avg_celsius", "sensors"
+        "room",
+        F.timestamp_millis("end_ms").alias("window_end"),
+        F.when(F.col("_n") > 0, F.col("_s") / F.col("_n")).alias("avg_celsius"),
+        "sensors",
     )
 
 
