@@ -26,12 +26,18 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers in batches of 8 MB, as some are long and workers hold copies."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only ``doc_id`` and ``text``, with a null text read as empty.
 
     Operators start from these two columns, so other columns of ``docs``, whatever their
     names, cannot clash with the ones an operator adds.
     """
+    bound_batches(docs.sparkSession)
     return docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
 
 

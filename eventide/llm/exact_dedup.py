@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from eventide.llm.common import id_and_text, stage, utf8
+from eventide.llm.common import bound_batches, id_and_text, stage, utf8
 from eventide.llm.repeat_filter import hash_column, possibly_repeated
 
 
@@ -67,6 +67,7 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     All columns are kept, whatever their names. Rows whose text is certainly unique never
     leave their task.
     """
+    bound_batches(docs.sparkSession)
     row = F.struct(*[docs[c] for c in docs.columns])
     packed = docs.select(
         row.alias("row"),

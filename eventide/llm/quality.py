@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import id_and_text, utf8
+from eventide.llm.common import bound_batches, id_and_text, utf8
 from eventide.llm.fitting import labelled_sample, newton_logistic, sigmoid
 
 #: Whole texts are compressed in parts of this size, so that the dictionaries count all along.
@@ -112,4 +112,5 @@ def score(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` with a score of ``threshold`` or more, all columns unchanged."""
+    bound_batches(docs.sparkSession)
     return docs.where(score_column(model, docs[text_col]) >= threshold)

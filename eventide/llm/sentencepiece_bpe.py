@@ -27,7 +27,7 @@ _WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _NO_RANK = np.int64(1 << 40)
 #: Words remembered by a task between batches.
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 17
 
 
 class BpeModel:
@@ -199,7 +199,7 @@ def encode(docs: DataFrame, model_path: str, eos: bool = True, id_col: str = "do
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(model_path)
-        for batch in slices(batches, 512):
+        for batch in slices(batches, 256):
             ids = model.encode_batch(batch.column(1).to_pylist(), eos)
             offsets = np.cumsum([0, *map(len, ids)])
             flat = pa.array(np.concatenate(ids), pa.int32()) if ids else pa.array([], pa.int32())

@@ -20,14 +20,14 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import slices
+from eventide.llm.common import bound_batches, slices
 
 #: How the vocabulary was trained to cut text into pre-tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A pre-token is settled by its own characters and at most this many that follow.
 LOOKAHEAD = 3
 BLOCK = 32
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 17
 
 
 class Counter:
@@ -133,6 +133,7 @@ def recount(docs: DataFrame, edits: Column, vocabulary: str, id_col: str = "doc_
     (how much text the edits made the counter read again) and ``text``, the edited text. Null
     texts are empty and null edits are none; edits outside the text are cut to it.
     """
+    bound_batches(docs.sparkSession)
     rows = docs.select(
         docs[id_col].alias("doc_id"),
         F.coalesce(docs[text_col], F.lit("")).alias("text"),
@@ -142,7 +143,7 @@ def recount(docs: DataFrame, edits: Column, vocabulary: str, id_col: str = "doc_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = load_counter(vocabulary)
-        for batch in slices(batches, 512):
+        for batch in slices(batches, 256):
             out = []
             for text, changes in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
                 tree = TokenTree.of(text, counter)

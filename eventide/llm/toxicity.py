@@ -36,7 +36,7 @@ _GROUP = {term: line for line in IDENTITY_TERMS for term in line}
 _WORD = re.compile(r"[^\W\d_]+")
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _STARTS = (4, 5, 6, 7)
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 17
 
 
 def word_features(word: str) -> list[str]:
