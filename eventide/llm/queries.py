@@ -56,10 +56,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts by base rule and all spans."""
     found = secret_scan.find_secrets(table(spark, data_dir, "documents"))
     base = [r.kind for r in secret_scan.BASE_RULES]
-    count = [F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in base]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
         "doc_id",
-        *count,
+        *map(count, base),
         F.sha2(_joined(F.filter("secrets", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
         _joined(F.col("secrets")).alias("spans"),
     )
