@@ -162,7 +162,9 @@ def early_window_counts(
         *keys, "end_ms", F.col(f"_open.{order}").alias("_open_seq"),
         F.explode(F.sequence((low + F.lit(1)).cast("long"), high.cast("long"))).alias("_slot"),
     )
-    fired = live.join(ticks, "_slot").where(F.col("_tick_seq") > F.col("_open_seq"))
+    fired = live.join(ticks, "_slot").where(
+        (F.col("_tick_seq") > F.col("_open_seq")) & (F.col("_tick_wm") < F.col("end_ms") - F.lit(1))
+    )
     marks = fired.select(
         *keys, "end_ms", F.col("_tick_seq").alias("_o"), F.lit(0).alias("_tag"), F.col("_tick_wm"),
         F.lit(0).cast("long").alias("_one"),

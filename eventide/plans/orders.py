@@ -182,7 +182,8 @@ def write_delimited(df: DataFrame, path: str, sep: str = "|") -> None:
     ]
     (
         df.select(*cols).write.option("sep", sep).option("quote", '"').option("escape", '"')
-        .option("nullValue", "").option("emptyValue", '""').mode("error").csv(path)
+        .option("nullValue", "").option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).mode("error").csv(path)
     )
 
 
@@ -240,7 +241,7 @@ def order_hourly_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipping_priority_q3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Q3 over the TPC-H tables; the sorted result is also written as '|'-delimited text
-    below the shared folder (part files in sort order) and read back."""
+    below the shared folder, read back, and sorted again, as files come back in any order."""
     from eventide.session import run_dir
 
     result = shipping_priority(
@@ -250,7 +251,7 @@ def shipping_priority_q3(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     path = f"{run_dir(spark, 'shipping_priority_q3')}/result"
     write_delimited(result, path)
-    return scan_delimited(spark, path, Q3_RESULT_FIELDS, 4)
+    return scan_delimited(spark, path, Q3_RESULT_FIELDS, 4).orderBy(F.col("revenue").desc(), F.col("orderdate").desc())
 
 
 def q3_fields_from_delimited(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,9 +161,10 @@ def fire_risk(readings: DataFrame, smoke: DataFrame, limit: float = FIRE_LIMIT,
     control = smoke.select(
         "seq", F.when(level.isin("HIGH", "LOW"), level).alias("level")
     ).where(F.col("level").isNotNull())
-    data = readings.select("seq", "sensor_id", "ts_ms", "temperature")
+    # Only hot readings can alert, so the others stay out of the ordered scan.
+    data = readings.select("seq", "sensor_id", "ts_ms", "temperature").where(F.col("temperature") > F.lit(limit))
     out = asof_latest(data, control, [], "seq", {"level": F.col("level")}, **kw)
-    alert = (F.coalesce(F.col("level"), F.lit("LOW")) == "HIGH") & (F.col("temperature") > F.lit(limit))
+    alert = F.coalesce(F.col("level"), F.lit("LOW")) == "HIGH"
     return out.where(alert).select(
         "seq",
         "sensor_id",

@@ -94,16 +94,19 @@ def _caused_by_injection(err: Exception) -> bool:
 
 def transactional_files(spark: SparkSession, data_dir: str, *, fail_after_rows: int = 16, files: int = 8) -> DataFrame:
     run = run_dir(spark, "window_avg_transactional_files")
-    out, marker = f"{run}/out", f"{run}/failed-once"
+    out, pending, marker = f"{run}/out", f"{run}/pending", f"{run}/failed-once"
 
     def emit_factory():
         def emit(closed: DataFrame, batch_id: int) -> None:
-            average_lines(closed).write.mode("overwrite").text(f"{out}/batch={batch_id}")
+            # Readers see a batch's files only once all of them are written and renamed together.
+            average_lines(closed).write.mode("overwrite").text(f"{pending}/{batch_id}")
             if not sinks.exists(spark, marker):
-                written = spark.read.text(out).count() if sinks.exists(spark, out) else 0
+                written = spark.read.text(f"{pending}/{batch_id}").count()
+                written += spark.read.text(out).count() if sinks.exists(spark, out) else 0
                 if written >= fail_after_rows:
                     sinks.touch(spark, marker)
                     raise InjectedFailure("injected failure after the batch's files were written")
+            sinks.publish(spark, f"{pending}/{batch_id}", f"{out}/batch={batch_id}")
 
         return emit
 

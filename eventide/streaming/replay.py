@@ -36,51 +36,58 @@ def folder_stream(spark: SparkSession, path: str, schema, *, max_files: int | No
 
 
 def stage_files(df: DataFrame, path: str, files: int, order: list[str], fmt: str = "parquet") -> str:
-    """Write ``df`` as a replayable log: ``files`` folders cut by ranges of ``order``, in order.
+    """Write ``df`` as a replayable log: at most ``files`` files, each a range of ``order``.
 
-    A file stream picks up files by modification time, so the ranges are written one after
-    another; streaming the folder one file per trigger then replays the rows in ``order``.
+    A file stream picks up files by modification time, which is set to follow the ranges;
+    streaming the folder one file per trigger then replays the rows in ``order``, however the
+    table itself is stored. Text is kept exactly, edge spaces included.
     """
-    first = order[0]
-    numeric = df.select(first).schema[0].dataType.typeName() in ("long", "integer", "double", "float", "short")
-    col = F.col(first) if numeric else F.unix_micros(F.col(first))
-    cuts = df.select(col.alias("_o")).approxQuantile("_o", [i / files for i in range(1, files)], 0.001)
-    bounds = [None, *sorted(set(cuts)), None]
-    for i in range(len(bounds) - 1):
-        lo, hi = bounds[i], bounds[i + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (col >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (col < F.lit(hi))
-        df.where(cond).sortWithinPartitions(*order).write.mode("append").format(fmt).save(path)
+    writer = df.repartitionByRange(files, order[0]).sortWithinPartitions(*order).write.format(fmt)
+    if fmt == "csv":
+        writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    writer.save(path)
+    folder = spark_path(df.sparkSession, path)
+    fs = folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    parts = sorted((f.getPath() for f in fs.listStatus(folder) if f.getPath().getName().startswith("part-")), key=lambda p: p.getName())
+    newest = max((fs.getFileStatus(p).getModificationTime() for p in parts), default=0)
+    for i, part in enumerate(parts):
+        fs.setTimes(part, newest - 1000 * (len(parts) - i), -1)
     return path
 
 
+def spark_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
 def topic_messages_stream(
-    spark: SparkSession, data_dir: str, topics: list[str], *, dedup_horizon: str = "1 hour",
+    spark: SparkSession, data_dir: str, topics: list[str], *, dedup_horizon: str | None = None,
     max_files: int | None = None, source: DataFrame | None = None,
 ) -> DataFrame:
     """Bus records of ``topics`` as a stream, one row per (topic, partition, offset).
 
-    Consumer replays repeat records exactly (same broker time), so duplicates are dropped within
-    a broker-time watermark of ``dedup_horizon``, which bounds the deduplication state.
+    Consumer replays repeat records exactly, and each is passed on once, whatever the order in
+    which the records come. The state holds one key a record. ``dedup_horizon`` bounds it for
+    endless streams: records whose broker time is further behind the newest are then dropped.
     """
     stream = source if source is not None else table_stream(spark, data_dir, "topic_messages", max_files=max_files)
     stream = stream.where(F.col("topic").isin(topics))
-    return stream.withWatermark("broker_ts", dedup_horizon).dropDuplicatesWithinWatermark(
-        ["topic", "kafka_partition", "kafka_offset"]
-    )
+    return _once(stream, ["topic", "kafka_partition", "kafka_offset"], "broker_ts", dedup_horizon)
 
 
 def readings_stream(
-    spark: SparkSession, data_dir: str, *, dedup_horizon: str = "1 hour", max_files: int | None = None,
+    spark: SparkSession, data_dir: str, *, dedup_horizon: str | None = None, max_files: int | None = None,
     source: DataFrame | None = None,
 ) -> DataFrame:
-    """Reading messages as a stream, one row per ``seq`` (copies share their arrival time)."""
+    """Reading messages as a stream, one row per ``seq``; ``dedup_horizon`` as for bus records."""
     stream = source if source is not None else table_stream(spark, data_dir, "readings", max_files=max_files)
     stream = stream.select(*tables.READINGS_COLUMNS)
-    return stream.withWatermark("arrived_at", dedup_horizon).dropDuplicatesWithinWatermark(["seq"])
+    return _once(stream, ["seq"], "arrived_at", dedup_horizon)
+
+
+def _once(stream: DataFrame, key: list[str], time: str, horizon: str | None) -> DataFrame:
+    if horizon is None:
+        return stream.dropDuplicates(key)
+    return stream.withWatermark(time, horizon).dropDuplicatesWithinWatermark(key)
 
 
 def run_until_done(*query_list: StreamingQuery) -> None:

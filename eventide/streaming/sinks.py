@@ -8,7 +8,7 @@ made idempotent by keying every effect on the micro-batch id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Marker written for NULL in delimited text tables, so that NULL and '' stay distinct.
@@ -67,10 +67,30 @@ def text_table_options(sep: str = "|") -> dict[str, str]:
         "quote": '"',
         "escape": '"',
         "multiLine": "true",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
         "encoding": "UTF-8",
     }
 
 
+def escape_marker(text: Column) -> Column:
+    """A text that reads as the NULL marker, with one more backslash in front."""
+    return F.when(text.rlike(r"^\\+N$"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
+def unescape_marker(text: Column) -> Column:
+    return F.when(text.rlike(r"^\\{2,}N$"), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def publish(spark: SparkSession, pending: str, path: str) -> None:
+    """Show a finished folder to readers under its final name; a repeated call changes nothing."""
+    fs, target = _fs(spark, path)
+    if not fs.exists(target):
+        fs.mkdirs(target.getParent())
+        if not fs.rename(_fs(spark, pending)[1], target):
+            raise OSError(f"could not publish {path}")
+
+
 def add_partitions(spark: SparkSession, table: str, location: str, parts: list[dict[str, str]]) -> None:
     """Publish partitions: a catalog entry and a ``_SUCCESS`` marker in each folder."""
     if not parts:
