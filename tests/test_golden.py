@@ -234,7 +234,7 @@ def test_lenient_pipe_rows(spark):
 
 
 def test_json_rows(spark):
-    # Made-up messages covering blank, malformed, empty and partial objects.
+    # Example messages with known results: blank, malformed, empty and partial objects.
     vals = ["", "{a}", "{}", '{"a":"b"}', '{"column1":"a"}', '{"column2":"a"}', '{"column1":"a", "a":"b"}',
             '{"column1":"a", "column2":"b"}', '{"column1":null,"column2":5}', "[1]", None]
     out = messages.json_object_rows(topic(spark, vals, "rows_json")).orderBy("kafka_offset").collect()
