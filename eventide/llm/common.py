@@ -41,6 +41,15 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
 
 
+def row_name(docs: DataFrame, id_col: str, text_col: str) -> Column:
+    """Names a row by its id and text, so that rows with an equal or no id stay apart.
+
+    Names sort by id, null last. Rows that repeat both id and text have one name.
+    """
+    text = F.coalesce(docs[text_col], F.lit(""))
+    return F.struct(docs[id_col].isNull().alias("unnamed"), docs[id_col].alias("id"), F.xxhash64(text).alias("digest"))
+
+
 def utf8(text: Column) -> Column:
     """The bytes of a text; Python tasks then skip decoding."""
     return text.cast("binary")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import broadcast_if_small, id_and_text, stage
+from eventide.llm.common import broadcast_if_small, id_and_text, row_name, stage
 
 #: Word positions that count, for each mask; the others may differ. Wherever two of 13 words are
 #: replaced, this mask still fits somewhere between them, so longer items need no second one.
@@ -119,6 +119,10 @@ def contaminated(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` that overlap with no benchmark item, all columns unchanged."""
-    found = contaminated(docs, benchmark, id_col=id_col, text_col=text_col, **options).select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, docs[id_col] == found["found_id"], "left_anti")
+    """The rows of ``docs`` that overlap with no benchmark item, all columns unchanged.
+
+    Every row is judged by its own text, also where ids repeat or are null.
+    """
+    rows = docs.select(row_name(docs, id_col, text_col).alias("doc_id"), docs[text_col].alias("text"))
+    found = contaminated(rows, benchmark, **options).select(F.col("doc_id").alias("found_id")).distinct()
+    return docs.join(found, row_name(docs, id_col, text_col) == found["found_id"], "left_anti")

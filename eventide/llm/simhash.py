@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.common import id_and_text, stage, utf8
+from eventide.llm.common import id_and_text, row_name, stage, utf8
 from eventide.llm.components import connected_components
 
 BITS = 64
@@ -219,7 +219,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest id.
 
-    A group of rows whose ids are all null keeps them all, as none can be told from another.
+    A null id counts as the largest. Rows that repeat both id and text are one document.
     """
-    extra = near_duplicates(docs, words, distance, id_col, text_col).where("doc_id <> component_id").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(extra, docs[id_col] == extra["gone"], "left_anti")
+    rows = docs.select(row_name(docs, id_col, text_col).alias("doc_id"), docs[text_col].alias("text"))
+    extra = near_duplicates(rows, words, distance).where("doc_id <> component_id").select(F.col("doc_id").alias("gone")).distinct()
+    return docs.join(extra, row_name(docs, id_col, text_col) == extra["gone"], "left_anti")

@@ -61,3 +61,10 @@ def test_rows_without_overlap_stay_whole(spark):
     assert sorted(r.item_id for r in kept.collect()) == ["x", "y"]
     assert decontamination.drop_contaminated(docs.limit(0), items).count() == 0
     assert decontamination.drop_contaminated(docs, items.limit(0)).count() == 3
+
+
+def test_rows_with_repeated_or_no_ids_are_judged_by_their_text(spark):
+    item = "b c d e f g h i j k l m n"
+    docs = spark.createDataFrame([(1, f"a {item}"), (1, "clean"), (None, f"{item} z"), (None, "clean too")], "doc_id bigint, text string")
+    kept = decontamination.drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id bigint, text string"))
+    assert {r.text for r in kept.collect()} == {"clean", "clean too"}

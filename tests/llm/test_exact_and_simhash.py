@@ -107,3 +107,10 @@ def test_near_duplicates_group_edited_copies(spark):
     kept = simhash.drop_near_duplicates(_rows(spark, rows))
     assert {r.doc_id for r in kept.collect()} == set(want.values())
     assert kept.columns == ["doc_id", "text", "group_size", "row"]
+
+
+def test_rows_with_repeated_or_no_ids_are_judged_by_their_text(spark):
+    copy, other = " ".join(f"word{i}" for i in range(300)), " ".join(f"other{i}" for i in range(300))
+    rows = [(1, copy), (5, copy + " end"), (5, other), (None, copy + " more end"), (None, "alone without an id")]
+    kept = simhash.drop_near_duplicates(_rows(spark, rows)).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(1, copy), (5, other), (None, "alone without an id")}
