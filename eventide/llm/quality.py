@@ -67,9 +67,12 @@ def fit(labelled: DataFrame, dictionary_bytes: int = 250_000, piece_bytes: int =
     labelled = labelled.where("label is not null").withColumn("text", F.coalesce("text", F.lit("")))
     # A text compresses too well with a dictionary that holds it, so calibration uses other rows.
     for_dictionaries = F.pmod(F.xxhash64("doc_id", F.lit(0)), F.lit(3)) == 0
+    # A piece may lie anywhere in its text, as its id decides.
+    free = F.greatest(F.octet_length("text") - piece_bytes, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64("doc_id", F.lit(4)), free).cast("int") + 1
     pieces = (
         labelled_sample(labelled.where(for_dictionaries), 2 * dictionary_bytes // piece_bytes, salt=1)
-        .select("label", F.xxhash64("doc_id").alias("place"), F.substring(utf8(F.col("text")), 1, piece_bytes).alias("piece"))
+        .select("label", F.xxhash64("doc_id").alias("place"), F.substring(utf8(F.col("text")), start, F.lit(piece_bytes)).alias("piece"))
         .orderBy("place", "piece")
         .collect()
     )
