@@ -20,6 +20,7 @@ from eventide.operators.windows import (
     window_aggregate,
     window_counts_with_updates,
 )
+from eventide.session import run_dir
 from eventide.sources import tables
 
 SECOND = 1_000
@@ -245,7 +246,9 @@ def sensor_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_count_divert_late(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts, _late = window_count_split_late(tables.readings(spark, data_dir))
+    """Counts per sensor and window; rows of closed windows go to a late output of their own."""
+    counts, late = window_count_split_late(tables.readings(spark, data_dir))
+    late.write.parquet(f"{run_dir(spark, 'window_count_divert_late')}/late")
     return counts
 
 

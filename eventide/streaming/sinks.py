@@ -91,17 +91,11 @@ def publish(spark: SparkSession, pending: str, path: str) -> None:
             raise OSError(f"could not publish {path}")
 
 
-def add_partitions(spark: SparkSession, table: str, location: str, parts: list[dict[str, str]]) -> None:
-    """Publish partitions: a catalog entry and a ``_SUCCESS`` marker in each folder."""
-    if not parts:
-        return
-    specs = " ".join(
-        "PARTITION (" + ", ".join(f"{k} = '{_sql_escape(v)}'" for k, v in p.items()) + ")" for p in parts
-    )
-    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
-    for p in parts:
-        folder = "/".join(f"{k}={v}" for k, v in p.items())
-        touch(spark, f"{location}/{folder}/_SUCCESS")
+def add_partitions(spark: SparkSession, table: str, parts: list[dict[str, str]]) -> None:
+    """Show partitions to readers of the catalog table."""
+    if parts:
+        specs = " ".join("PARTITION (" + ", ".join(f"{k} = '{_sql_escape(str(v))}'" for k, v in p.items()) + ")" for p in parts)
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
 
 
 def latest_batch_state(spark: SparkSession, state_path: str, batch_id: int, schema: str) -> DataFrame:
@@ -109,18 +103,30 @@ def latest_batch_state(spark: SparkSession, state_path: str, batch_id: int, sche
 
     State is stored per batch id, so a retried batch recomputes from the same input state.
     """
-    empty = spark.createDataFrame([], schema)
-    if not exists(spark, state_path):
-        return empty
-    stored = spark.read.schema(f"{schema}, batch bigint").parquet(state_path).where(F.col("batch") < batch_id)
-    last = stored.agg(F.max("batch")).first()[0]
-    if last is None:
-        return empty
-    return stored.where(F.col("batch") == F.lit(last)).drop("batch")
+    fs, folder = _fs(spark, state_path)
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    earlier = [n for n in (int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")) if n < batch_id]
+    if not earlier:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{state_path}/batch={max(earlier)}")
+
+
+#: Batch ids of the state that this process wrote and still keeps, by path.
+_kept_states: dict[str, list[int]] = {}
 
 
 def write_batch_state(state: DataFrame, state_path: str, batch_id: int) -> None:
+    """Store the state after a micro-batch, and remove what this process stored before the last two.
+
+    The state of the batch before stays, as a retry of this one starts from it.
+    """
     state.write.mode("overwrite").parquet(f"{state_path}/batch={batch_id}")
+    kept = _kept_states.setdefault(state_path, [])
+    if batch_id not in kept:
+        kept.append(batch_id)
+    while len(kept) > 2:
+        fs, old = _fs(state.sparkSession, f"{state_path}/batch={kept.pop(0)}")
+        fs.delete(old, True)
 
 
 def delivered(spark: SparkSession, ledger: str, batch_id: int) -> bool:
