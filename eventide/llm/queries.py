@@ -11,6 +11,7 @@ from eventide.llm import (
     decontamination,
     exact_dedup,
     line_dedup,
+    page_text,
     quality,
     secret_scan,
     sentencepiece_bpe,
@@ -134,3 +135,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = page_text.extract_text(table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
