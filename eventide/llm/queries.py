@@ -21,6 +21,7 @@ from eventide.llm import (
     toxicity,
 )
 from eventide.llm.common import table
+from eventide.llm.fitting import learning_sample
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -80,10 +81,14 @@ def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
+#: Labelled documents of each label that a classifier learns from.
+LEARNING_ROWS = 8000
+
+
 def learning_rows(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of the labelled documents that are not held out."""
+    """A sample of the labelled documents that are not held out."""
     labels = table(spark, data_dir, "labels").where(~_held_out()).select("doc_id", F.col(label).alias("label"))
-    return table(spark, data_dir, "documents").select("doc_id", "text").join(labels.where("label is not null"), "doc_id")
+    return learning_sample(table(spark, data_dir, "documents"), labels, LEARNING_ROWS)
 
 
 def _predictions(scores: DataFrame, threshold: float) -> DataFrame:

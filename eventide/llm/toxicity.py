@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import id_and_text, slices
-from eventide.llm.fitting import labelled_sample, sigmoid
+from eventide.llm.common import id_and_text, slices, stage
+from eventide.llm.fitting import label_totals, labelled_sample, sigmoid
 
 #: Terms that name groups of people; each is swapped for the others of its line.
 IDENTITY_TERMS = (
@@ -114,15 +114,15 @@ def _vocabulary(sample: DataFrame, size: int, least: int) -> list[str]:
 
 def _solve(rows, cols, y, swaps, size: int, penalty: float, ridge: float, steps: int) -> np.ndarray:
     """Weights (the constant last) by Adam on the penalised logistic loss."""
-    swap_row, swap_col, swap_sign, n_swaps = swaps
+    swap_row, swap_col, swap_sign, times = swaps
     w, m, v = np.zeros(size + 1), np.zeros(size + 1), np.zeros(size + 1)
     for t in range(1, steps + 1):
         error = sigmoid(np.bincount(rows, w[cols], y.size) + w[-1]) - y
         grad = np.r_[np.bincount(cols, error[rows], size), error.sum()] / y.size
         grad[:-1] += ridge * w[:-1]
-        if n_swaps:
-            change = np.bincount(swap_row, swap_sign * w[swap_col], n_swaps)
-            grad[:-1] += 2 * penalty * np.bincount(swap_col, swap_sign * change[swap_row], size) / n_swaps
+        if times.size:
+            change = times * np.bincount(swap_row, swap_sign * w[swap_col], times.size)
+            grad[:-1] += 2 * penalty * np.bincount(swap_col, swap_sign * change[swap_row], size) / times.sum()
         m, v = 0.9 * m + 0.1 * grad, 0.99 * v + 0.01 * grad**2
         w -= 0.05 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.99**t)) + 1e-8)
     return w
@@ -131,7 +131,7 @@ def _solve(rows, cols, y, swaps, size: int, penalty: float, ridge: float, steps:
 def fit(
     labelled: DataFrame, rows: int = 8000, features: int = 4000, least: int = 4, penalty: float = 10.0, ridge: float = 1e-4, steps: int = 300
 ) -> ToxicityModel:
-    """Fit a model to rows with ``doc_id``, ``text`` and ``label`` (1 toxic, 0 not).
+    """Fit a model to a table or sample with ``doc_id``, ``text`` and ``label`` (1 toxic, 0 not).
 
     About ``rows`` documents of each label are used, with their whole texts; tasks turn them
     into numbers of at most ``features`` features, and only those come to the driver. Features
@@ -148,17 +148,21 @@ def fit(
         swaps = [[_difference(a, b, number) for a, b in swapped_sentences(t)] for t in texts]
         return pd.DataFrame({"features": own, "swaps": swaps})
 
-    data = sample.select("label", F.xxhash64("doc_id").alias("place"), encoded("text").alias("x")).collect()
-    counts = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
-    if len(counts) < 2:
-        return ToxicityModel({}, 0.0 if not counts else 8.0 if 1 in counts else -8.0)
-    data.sort(key=lambda r: (r.place, r.x.features))
+    coded = stage(sample.select("label", F.xxhash64("doc_id").alias("place"), encoded("text").alias("x")), "coded")
+    data = coded.select("label", "place", "x.features").collect()
+    counts = label_totals(labelled)
+    if len(counts) < 2 or len({r.label for r in data}) < 2:
+        return ToxicityModel({}, 0.0 if not counts else 8.0 if counts.get(1, 0) > counts.get(0, 0) else -8.0)
+    data.sort(key=lambda r: (r.place, r.features))
     y = np.array([r.label for r in data], float)
-    row = np.repeat(np.arange(len(data)), [len(r.x.features) for r in data])
-    col = np.array([i for r in data for i in r.x.features], np.int64)
-    changes = [s for r in data for s in r.x.swaps if s]
-    swap = np.array([i for s in changes for i in s], np.int64)
-    swaps = (np.repeat(np.arange(len(changes)), [len(s) for s in changes]).astype(np.int64), np.abs(swap) - 1, np.sign(swap), len(changes))
+    row = np.repeat(np.arange(len(data)), [len(r.features) for r in data])
+    col = np.array([i for r in data for i in r.features], np.int64)
+    # A swap changes the features of two terms, whatever the sentence, so there are few different ones.
+    changes = coded.select(F.explode("x.swaps").alias("swap")).where(F.size("swap") > 0).groupBy("swap").count().collect()
+    changes.sort(key=lambda r: r.swap)
+    swap = np.array([i for r in changes for i in r.swap], np.int64)
+    times = np.array([r["count"] for r in changes], float)
+    swaps = (np.repeat(np.arange(len(changes)), [len(r.swap) for r in changes]).astype(np.int64), np.abs(swap) - 1, np.sign(swap), times)
     w = _solve(row, col, y, swaps, len(vocabulary), penalty, ridge, steps)
     # The sample may hold another share of toxic rows than the labels do; scores are for the latter.
     shift = np.log(counts[1] / counts[0]) - np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5))
