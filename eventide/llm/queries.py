@@ -130,7 +130,10 @@ def masked_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the bytes of passages that occur elsewhere too."""
+    """Every document without the bytes of passages that occur elsewhere too.
+
+    A character that was cut in two reads as a replacement character in ``text``.
+    """
     cut = suffix_dedup.remove_repeats(table(spark, data_dir, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return cut.select(
@@ -139,6 +142,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

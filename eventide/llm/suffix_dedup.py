@@ -28,7 +28,7 @@ from eventide.llm.common import id_and_text, slices, stage, utf8, with_text
 LENGTH = 400
 GRAM = 64
 #: Different runs with one anchor that one task compares; those of busier anchors are spread.
-ANCHOR_RUNS = 20_000
+ANCHOR_RUNS = 1000
 #: Windows that a task compares at once.
 TASK_WINDOWS = 4_000_000
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections import Counter
 
 import pytest
 import sentencepiece
@@ -57,4 +58,21 @@ def test_fingerprints_are_hex_and_repeats_add_up(spark, folder, texts):
     cut = queries.repeated_passages(spark, folder).collect()
     assert {r.doc_id: r.n_bytes for r in cut} == {i: len(t.encode()) for i, t in texts.items()}
     assert all(r.kept_sha256 == _sha(texts[r.doc_id]) for r in cut if not r.n_removed)
+    assert all(r.text == texts[r.doc_id] for r in cut if not r.n_removed)
     assert any(r.n_removed for r in cut)
+
+
+def test_removed_bytes_match_a_plain_search(spark, folder, texts):
+    """Every 400-byte string of all documents is counted; those that start twice are covered."""
+    octets = {i: t.encode() for i, t in texts.items()}
+    seen = Counter(hash(t[at : at + 400]) for t in octets.values() for at in range(len(t) - 399))
+    again = {s for s, n in seen.items() if n > 1}
+    del seen
+    for r in queries.repeated_passages(spark, folder).collect():
+        text, kept, end = octets[r.doc_id], bytearray(), 0
+        for at in range(len(text)):
+            if hash(text[at : at + 400]) in again:
+                end = at + 400
+            if at >= end:
+                kept.append(text[at])
+        assert r.kept_sha256 == hashlib.sha256(kept).hexdigest() and r.n_removed == len(text) - len(kept)
