@@ -14,33 +14,25 @@ from pyspark.sql import functions as F
 
 from eventide.functions import celsius
 from eventide.session import run_dir
-from eventide.sources import tables
+from eventide.sources.stored_log import AS_READY, run_to_end
 from eventide.streaming import sinks
-from eventide.streaming.replay import folder_stream, readings_stream, stage_files
+from eventide.streaming.replay import readings_in_order
 from eventide.streaming.windows import Partial, exact_window_stream, flush_open_windows
 
 SENSOR_KEY = [("sensor_id", "string")]
 
 
-def _replayed(spark: SparkSession, data_dir: str, run: str, files: int) -> DataFrame:
-    raw = tables.readings(spark, data_dir)
-    log = stage_files(raw, f"{run}/log", files, ["seq"])
-    return readings_stream(spark, data_dir, source=folder_stream(spark, log, raw.schema, max_files=1))
-
-
 def _run(spark, rows, run, partials, size_ms, emit) -> None:
     query, state = exact_window_stream(
         spark, rows, keys=SENSOR_KEY, partials=partials, size_ms=size_ms, delay_ms=5_000,
-        state_path=f"{run}/state", checkpoint=f"{run}/checkpoint", emit=emit,
+        state_path=f"{run}/state", checkpoint=f"{run}/checkpoint", emit=emit, trigger=AS_READY,
     )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    run_to_end(query)
     final_id = (query.lastProgress or {}).get("batchId", -1) + 1
     flush_open_windows(state, emit, final_id)
 
 
-def celsius_windows(spark: SparkSession, data_dir: str, *, files: int = 4) -> DataFrame:
+def celsius_windows(spark: SparkSession, data_dir: str, *, batches: int = 4) -> DataFrame:
     """Mean Celsius per sensor and 1 s window, each window written once when it closes."""
     run = run_dir(spark, "celsius_window_stream")
     out = f"{run}/out"
@@ -55,13 +47,13 @@ def celsius_windows(spark: SparkSession, data_dir: str, *, files: int = 4) -> Da
             (F.col("sum_c") / F.col("n_c")).alias("avg_celsius"),
         ).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    _run(spark, _replayed(spark, data_dir, run, files), run, partials, 1_000, emit)
+    _run(spark, readings_in_order(spark, data_dir, batches), run, partials, 1_000, emit)
     return spark.read.schema("sensor_id string, window_end timestamp, avg_celsius double").parquet(out).select(
         "sensor_id", "window_end", "avg_celsius"
     )
 
 
-def latest_max_table(spark: SparkSession, data_dir: str, *, files: int = 4) -> str:
+def latest_max_table(spark: SparkSession, data_dir: str, *, batches: int = 4) -> str:
     """Maintain the keyed table of each sensor's newest closed 10 s maximum; returns its root."""
     run = run_dir(spark, "latest_max_stream")
     root = f"{run}/table"
@@ -76,7 +68,7 @@ def latest_max_table(spark: SparkSession, data_dir: str, *, files: int = 4) -> s
         ).agg(F.max(F.struct("end_ms", "max_temp")).alias("_n"))
         merged.select("sensor_id", "_n.end_ms", "_n.max_temp").write.mode("overwrite").parquet(f"{root}/v={batch_id}")
 
-    _run(spark, _replayed(spark, data_dir, run, files), run, partials, 10_000, emit)
+    _run(spark, readings_in_order(spark, data_dir, batches), run, partials, 10_000, emit)
     return root
 
 

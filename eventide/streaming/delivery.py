@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from eventide.functions import iso_seconds, java_double_text
 from eventide.session import run_dir
-from eventide.sources import tables
+from eventide.sources.stored_log import AS_READY, run_to_end
 from eventide.streaming import sinks
-from eventide.streaming.replay import folder_stream, readings_stream, stage_files
+from eventide.streaming.replay import readings_in_order
 from eventide.streaming.windows import Partial, exact_window_stream, flush_open_windows
 
 SECOND = 1_000
@@ -58,25 +58,17 @@ def parse_average_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _replayed_readings(spark: SparkSession, data_dir: str, run: str, files: int) -> DataFrame:
-    raw = tables.readings(spark, data_dir)
-    log = f"{run}/log"
-    if not sinks.exists(spark, log):
-        stage_files(raw, log, files, ["seq"])
-    return readings_stream(spark, data_dir, source=folder_stream(spark, log, raw.schema, max_files=1))
-
-
-def _run_with_one_failure(spark, data_dir, run, emit_factory, files) -> None:
+def _run_with_one_failure(spark, data_dir, run, emit_factory, batches) -> None:
     """Run the windowing query; the first run fails once, the second resumes and finishes."""
     checkpoint, state_path = f"{run}/checkpoint", f"{run}/state"
     for _attempt in range(2):
-        rows = _replayed_readings(spark, data_dir, run, files)
+        rows = readings_in_order(spark, data_dir, batches)
         query, state = exact_window_stream(
             spark, rows, keys=[], partials=temperature_partials(), size_ms=SECOND, delay_ms=5 * SECOND,
-            state_path=state_path, checkpoint=checkpoint, emit=emit_factory(),
+            state_path=state_path, checkpoint=checkpoint, emit=emit_factory(), trigger=AS_READY,
         )
         try:
-            query.awaitTermination()
+            run_to_end(query)
         except Exception as err:
             if not _caused_by_injection(err):
                 raise
@@ -92,7 +84,7 @@ def _caused_by_injection(err: Exception) -> bool:
     return "InjectedFailure" in str(err) or "injected failure" in str(err)
 
 
-def transactional_files(spark: SparkSession, data_dir: str, *, fail_after_rows: int = 16, files: int = 8) -> DataFrame:
+def transactional_files(spark: SparkSession, data_dir: str, *, fail_after_rows: int = 16, batches: int = 8) -> DataFrame:
     run = run_dir(spark, "window_avg_transactional_files")
     out, pending, marker = f"{run}/out", f"{run}/pending", f"{run}/failed-once"
 
@@ -110,11 +102,11 @@ def transactional_files(spark: SparkSession, data_dir: str, *, fail_after_rows:
 
         return emit
 
-    _run_with_one_failure(spark, data_dir, run, emit_factory, files)
+    _run_with_one_failure(spark, data_dir, run, emit_factory, batches)
     return parse_average_lines(spark.read.schema("value string").text(out))
 
 
-def write_ahead(spark: SparkSession, data_dir: str, *, fail_after_rows: int = 16, files: int = 8) -> DataFrame:
+def write_ahead(spark: SparkSession, data_dir: str, *, fail_after_rows: int = 16, batches: int = 8) -> DataFrame:
     run = run_dir(spark, "window_avg_write_ahead")
     wal, target, ledger, marker = f"{run}/wal", f"{run}/target", f"{run}/ledger", f"{run}/failed-once"
 
@@ -133,5 +125,5 @@ def write_ahead(spark: SparkSession, data_dir: str, *, fail_after_rows: int = 16
 
         return emit
 
-    _run_with_one_failure(spark, data_dir, run, emit_factory, files)
+    _run_with_one_failure(spark, data_dir, run, emit_factory, batches)
     return parse_average_lines(spark.read.schema("value string").text(target))

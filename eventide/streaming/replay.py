@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventide.sources import tables
+from eventide.sources import stored_log, tables
+
+#: In a replay in time order, copies of a message come together, as they share its time.
+COPIES_WITHIN = "1 second"
 
 
 def table_stream(
@@ -90,6 +93,23 @@ def _once(stream: DataFrame, key: list[str], time: str, horizon: str | None) ->
     return stream.withWatermark(time, horizon).dropDuplicatesWithinWatermark(key)
 
 
+def topic_in_order(spark: SparkSession, data_dir: str, topics: list[str], batches: int) -> DataFrame:
+    """Stored bus records of ``topics`` in broker order, in ``batches`` micro-batches, without copies."""
+    source = _in_order(spark, data_dir, "topic_messages", "broker_ts", batches)
+    return topic_messages_stream(spark, data_dir, topics, source=source, dedup_horizon=COPIES_WITHIN)
+
+
+def readings_in_order(spark: SparkSession, data_dir: str, batches: int) -> DataFrame:
+    """Stored readings in arrival order, in ``batches`` micro-batches, one row per ``seq``."""
+    source = _in_order(spark, data_dir, "readings", "arrived_at", batches)
+    return readings_stream(spark, data_dir, source=source, dedup_horizon=COPIES_WITHIN)
+
+
+def _in_order(spark: SparkSession, data_dir: str, name: str, order: str, batches: int) -> DataFrame:
+    start, end = stored_log.bounds(tables.table(spark, data_dir, name), order)
+    return stored_log.replay(spark, f"{data_dir.rstrip('/')}/{name}.parquet", order, start, end, batches)
+
+
 def run_until_done(*query_list: StreamingQuery) -> None:
     """Wait for queries started with ``availableNow``; re-raise the first failure."""
     for q in query_list:

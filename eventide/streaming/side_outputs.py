@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from eventide.plans.sensor_alerts import FREEZING_LIMIT, FREEZING_PREFIX
 from eventide.session import run_dir
 from eventide.sources import tables
-from eventide.streaming.replay import readings_stream, run_until_done
+from eventide.sources.stored_log import run_to_end
+from eventide.streaming.replay import readings_in_order, readings_stream, run_until_done
 
 
 def split_outputs(
@@ -61,7 +62,7 @@ def freezing_alarm_stream(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return main, side
 
 
-def late_split_stream(spark: SparkSession, data_dir: str, *, delay_ms: int = 5_000, files: int = 4) -> tuple[DataFrame, DataFrame]:
+def late_split_stream(spark: SparkSession, data_dir: str, *, delay_ms: int = 5_000, batches: int = 4) -> tuple[DataFrame, DataFrame]:
     """(on-time rows, late rows) of the readings replayed as a stream in arrival order.
 
     A row is late when its event time is below the largest event time of all earlier rows minus
@@ -71,12 +72,9 @@ def late_split_stream(spark: SparkSession, data_dir: str, *, delay_ms: int = 5_0
     from eventide.operators.scan import Running, running
     from eventide.operators.watermark import event_time
     from eventide.streaming import sinks
-    from eventide.streaming.replay import folder_stream, stage_files
 
     run = run_dir(spark, "late_split_stream")
-    raw = tables.readings(spark, data_dir)
-    log = stage_files(raw, f"{run}/log", files, ["seq"])
-    rows = readings_stream(spark, data_dir, source=folder_stream(spark, log, raw.schema, max_files=1))
+    rows = readings_in_order(spark, data_dir, batches)
     state_path, main_path, side_path = f"{run}/state", f"{run}/main", f"{run}/side"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -98,10 +96,7 @@ def late_split_stream(spark: SparkSession, data_dir: str, *, delay_ms: int = 5_0
             spark.createDataFrame([(max(seen) if seen else None,)], "max_ts bigint"), state_path, batch_id
         )
 
-    query = rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{run}/checkpoint").trigger(
-        availableNow=True
-    ).start()
-    run_until_done(query)
+    run_to_end(rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{run}/checkpoint").start())
     schema = "seq bigint, sensor_id string, event_time timestamp, temperature double, late boolean"
     cols = ["seq", "sensor_id", "event_time", "temperature", "late"]
     read = [spark.read.schema(schema).parquet(p).select(*cols) for p in (main_path, side_path)]

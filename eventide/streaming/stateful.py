@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.session import run_dir
-from eventide.sources import tables
-from eventide.streaming.replay import folder_stream, readings_stream, run_until_done, stage_files
+from eventide.sources.stored_log import run_to_end
+from eventide.streaming.replay import readings_in_order
 
 ALERT_SCHEMA = "seq long, sensor_id string, temperature double, diff double"
 STATE_SCHEMA = "prev double, seen boolean"
@@ -45,16 +45,14 @@ def jump_alert_stream(readings: DataFrame, threshold: float = 1.7, *, skip_first
     )
 
 
-def jump_alert_streaming_job(spark: SparkSession, data_dir: str, *, files: int = 4, skip_first: bool = False) -> DataFrame:
+def jump_alert_streaming_job(spark: SparkSession, data_dir: str, *, batches: int = 4, skip_first: bool = False) -> DataFrame:
     """Replay readings in arrival order through the stateful alert; return the alerts written."""
     run = run_dir(spark, "jump_alert_stream")
-    raw = tables.readings(spark, data_dir)
-    log = stage_files(raw, f"{run}/log", files, ["seq"])
-    rows = readings_stream(spark, data_dir, source=folder_stream(spark, log, raw.schema, max_files=1))
+    rows = readings_in_order(spark, data_dir, batches)
     alerts = jump_alert_stream(rows, skip_first=skip_first)
     query = (
         alerts.writeStream.format("parquet").option("path", f"{run}/out")
-        .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start()
+        .option("checkpointLocation", f"{run}/checkpoint").start()
     )
-    run_until_done(query)
+    run_to_end(query)
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{run}/out")

@@ -215,7 +215,7 @@ def test_stream_results_do_not_depend_on_batch_cuts(spark, small, files):
         orders.window_order_stats(tables.web_orders(spark, small)),
     )
     same_rows(
-        jump_alert_streaming_job(spark, small, files=files),
+        jump_alert_streaming_job(spark, small, batches=files),
         sensor_alerts.jump_alerts(tables.readings(spark, small)),
     )
 
