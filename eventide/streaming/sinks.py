@@ -8,6 +8,9 @@ made idempotent by keying every effect on the micro-batch id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,6 +101,57 @@ def add_partitions(spark: SparkSession, table: str, parts: list[dict[str, str]])
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
 
 
+def partition_folder(spark: SparkSession, table: str, part: dict[str, str]) -> str | None:
+    """Where the catalog has a partition's files; None if it has no such partition."""
+    spec = ", ".join(f"{k} = '{_sql_escape(v)}'" for k, v in part.items())
+    if spark.sql(f"SHOW PARTITIONS {table} PARTITION ({spec})").isEmpty():
+        return None
+    return spark.sql(f"DESCRIBE EXTENDED {table} PARTITION ({spec})").where("col_name = 'Location'").first()["data_type"]
+
+
+def move_partition(spark: SparkSession, table: str, part: dict[str, str], folder: str) -> None:
+    """Point a partition at another folder; readers see its files from the next query on."""
+    spec = ", ".join(f"{k} = '{_sql_escape(v)}'" for k, v in part.items())
+    spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{_sql_escape(folder)}'")
+
+
+def partition_folders(spark: SparkSession, root: str, levels: int) -> list[tuple[dict[str, str], str]]:
+    """The partitions that lie below ``root``, as values and folder."""
+    fs, top = _fs(spark, root)
+    folders = [({}, top)]
+    for _ in range(levels):
+        found = [(part, f.getPath()) for part, path in folders for f in fs.listStatus(path) if f.isDirectory()]
+        folders = [({**part, column: unquote(value)}, path) for part, path in found for column, value in [path.getName().split("=", 1)]]
+    return [(part, path.toString()) for part, path in folders]
+
+
+def append_once(
+    batch: DataFrame, batch_id: int, staging: str, location: str, partitioned_by: list[str],
+    folder_of: Callable[[dict[str, str]], str | None] = lambda part: None,
+) -> list[dict[str, str]]:
+    """Append a micro-batch to partitions of Parquet files; return the partitions it has rows for.
+
+    The batch is first written whole below ``staging``, and its files then move to their
+    partitions. A batch that is tried again moves only what is left, so no row is lost or
+    repeated, wherever the first try stopped. ``folder_of`` may name another folder for a
+    partition than the one below ``location``.
+    """
+    spark, staged = batch.sparkSession, f"{staging}/{batch_id}"
+    if not exists(spark, f"{staged}/_SUCCESS"):
+        batch.hint("rebalance", *partitioned_by).write.mode("overwrite").partitionBy(*partitioned_by).parquet(staged)
+    parts = partition_folders(spark, staged, len(partitioned_by))
+    for part, folder in parts:
+        fs, source = _fs(spark, folder)
+        files = [f.getPath() for f in fs.listStatus(source)]
+        if files:
+            target = folder_of(part) or "/".join([location, *folder.rsplit("/", len(part))[1:]])
+            fs.mkdirs(_fs(spark, target)[1])
+            for file in files:
+                if not fs.rename(file, _fs(spark, f"{target}/{file.getName()}")[1]):
+                    raise OSError(f"could not move {file} to {target}")
+    return [part for part, _ in parts]
+
+
 def latest_batch_state(spark: SparkSession, state_path: str, batch_id: int, schema: str) -> DataFrame:
     """State written by the newest micro-batch before ``batch_id`` (empty when there is none).
 
