@@ -28,8 +28,11 @@ def no_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without passages of benchmark items."""
-    return decontamination.drop_contaminated(docs, table(spark, data_dir, "benchmark"))
+    """Documents without passages of benchmark items.
+
+    Items under five words, such as one-word answers, are no passages; clean documents hold them too.
+    """
+    return decontamination.drop_contaminated(docs, table(spark, data_dir, "benchmark"), least_words=5)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,9 +12,20 @@ from pyspark.sql import functions as F
 
 from eventide.llm.common import broadcast_if_small, id_and_text, row_name, stage
 
-#: Word positions that count, for each mask; the others may differ. Wherever two of 13 words are
-#: replaced, this mask still fits somewhere between them, so longer items need no second one.
-MASKS = ((0, 1, 4, 6, 7),)
+#: Word positions that count, the others may differ, with the item lengths that use the mask.
+#: Wherever two words of 10, or one of 8, are replaced, one of the first two masks still fits
+#: somewhere between them; in 13 words the first one always does.
+MASKS = (
+    ((0, 1, 4, 6, 7), 8, None),
+    ((0, 3, 4, 5), 6, 12),
+    ((0, 1, 2, 3, 4), 5, 5),
+    ((0, 1, 2, 3), 4, 4),
+    ((0, 1, 2), 3, 3),
+    ((0, 1), 2, 2),
+    ((0,), 1, 1),
+)
+#: Items of fewer words count only where all their words occur unchanged.
+CHANGEABLE = 8
 #: An overlap is this many words (or the whole item, if shorter) of which SIMILARITY are equal.
 OVERLAP = 13
 SIMILARITY = 0.8
@@ -29,26 +40,23 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _seeded(rows: DataFrame, key: str, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
-    """``key``, ``at`` and ``seed`` for every mask and every word position where it fits."""
+def _seeded(rows: DataFrame, keys: list[str], masks: list[tuple], by_length: bool) -> DataFrame:
+    """``keys``, ``at`` and ``seed`` for every mask and every word position where it fits.
+
+    With ``by_length``, a row uses only the masks for its number of words.
+    """
     hashes = F.col("hashes")
-    shortest = min(mask[-1] for mask in masks)
 
-    def under(number: int, mask: tuple[int, ...], at: Column) -> Column:
-        seed = F.xxhash64(F.lit(number), *[F.get(hashes, at + F.lit(m)) for m in mask])
-        return seed if mask[-1] == shortest else F.when(at + F.lit(mask[-1]) < F.size(hashes), seed)
+    def seeds(number: int, mask: tuple[int, ...], least: int, most: int | None) -> Column:
+        places = F.sequence(F.lit(0), F.size(hashes) - F.lit(mask[-1] + 1))
+        found = F.transform(places, lambda at: F.struct(at.alias("at"), F.xxhash64(F.lit(number), *[F.get(hashes, at + F.lit(m)) for m in mask]).alias("seed")))
+        fits = F.size(hashes) > mask[-1]
+        if by_length:
+            fits &= F.size(hashes).between(least, most or 2**31 - 1)
+        return F.when(fits, found).otherwise(F.array().cast("array<struct<at:int,seed:bigint>>"))
 
-    places = F.when(F.size(hashes) > shortest, F.sequence(F.lit(0), F.size(hashes) - F.lit(shortest + 1)))
-    if len(masks) == 1:
-        seeds = F.transform(places, lambda at: under(0, masks[0], at))
-    else:
-        seeds = F.flatten(F.transform(places, lambda at: F.array(*[under(n, mask, at) for n, mask in enumerate(masks)])))
-    return (
-        rows.select(key, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-        .select(key, F.posexplode(seeds).alias("place", "seed"))
-        .select(key, F.floor(F.col("place") / len(masks)).cast("int").alias("at") if len(masks) > 1 else F.col("place").alias("at"), "seed")
-        .where("seed is not null")
-    )
+    every = [seeds(n, *mask) for n, mask in enumerate(masks)]
+    return rows.select(*keys, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes")).select(*keys, F.inline(F.concat(*every)))
 
 
 def _best_window(equal: Column, length: Column) -> tuple[Column, Column]:
@@ -64,7 +72,7 @@ def contaminated(
     benchmark: DataFrame,
     overlap: int = OVERLAP,
     similarity: float = SIMILARITY,
-    masks: tuple[tuple[int, ...], ...] = MASKS,
+    least_words: int = 1,
     id_col: str = "doc_id",
     text_col: str = "text",
     item_col: str = "item_id",
@@ -73,45 +81,57 @@ def contaminated(
 
     Returns ``doc_id``, ``item_id``, ``matched`` (equal words of the best window), ``window``
     (its length) and ``word_at`` (its first word in the document, from 0). Null texts are empty
-    and match nothing; items shorter than a mask are too short to tell and match nothing.
-    Documents with a null id cannot be named and are left out.
+    and match nothing; items under ``least_words`` words are left out. Documents with a null id
+    cannot be named and are left out.
     """
     items = benchmark.select(benchmark[item_col].alias("item_id"), words(F.coalesce(benchmark["text"], F.lit(""))).alias("words"))
-    items = stage(items.where("item_id is not null").distinct(), "items")
+    items = stage(items.where(F.col("item_id").isNotNull() & (F.size("words") >= max(1, least_words))).distinct(), "items")
+    lengths = [r.n for r in items.select(F.least(F.size("words"), F.lit(OVERLAP)).alias("n")).distinct().collect()]
+    # Only masks that some item uses; the first one stands in if there is no item.
+    masks = [m for m in MASKS if any(m[1] <= n <= (m[2] or n) for n in lengths)] or [MASKS[0]]
     texts = id_and_text(docs, id_col, text_col).where("doc_id is not null")
     rows = texts.select("doc_id", words(F.col("text")).alias("words"))
     # Items that share a seed all count; the seed is stored once with the places that have it.
     seeds = stage(
-        _seeded(items, "item_id", masks).groupBy("seed").agg(F.collect_set(F.struct("item_id", F.col("at").alias("item_at"))).alias("places")), "seeds"
+        _seeded(items.withColumn("length", F.size("words")), ["item_id", "length"], masks, True)
+        .groupBy("seed")
+        .agg(F.collect_set(F.struct("item_id", "length", F.col("at").alias("item_at"))).alias("places")),
+        "seeds",
     )
     hits = (
-        _seeded(rows, "doc_id", masks)
+        _seeded(rows, ["doc_id"], masks, False)
         .join(broadcast_if_small(seeds, BROADCAST_SEEDS), "seed")
         .select("doc_id", "at", F.explode("places").alias("place"))
-        .select("doc_id", "place.item_id", (F.col("at") - F.col("place.item_at")).alias("shift"))
+        .select("doc_id", "place.item_id", "place.length", (F.col("at") - F.col("place.item_at")).alias("shift"))
         .distinct()
     )
     # Grouped by document, so that its words are read once; their number is bounded by its length.
-    hits = stage(hits.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "shift")).alias("hits")), "hits")
+    hits = stage(hits.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "length", "shift")).alias("hits")), "hits")
+    # Of a document's words, a hit takes only those beside the item's.
+    outside = F.least(F.col("hit.shift"), F.lit(0))
     placed = (
         texts.join(broadcast_if_small(hits, BROADCAST_HITS), "doc_id")
         .select("doc_id", words(F.col("text")).alias("words"), "hits")
-        .select("doc_id", "words", F.explode("hits").alias("hit"))
-        .select("doc_id", "hit.item_id", "hit.shift", "words")
-    )
+        .select("doc_id", F.explode(F.transform("hits", lambda h: F.struct(
+            h["item_id"].alias("item_id"), h["shift"].alias("shift"),
+            F.slice("words", F.greatest(h["shift"], F.lit(0)) + 1, h["length"] + F.least(h["shift"], F.lit(0))).alias("words"),
+        ))).alias("hit"))
+        .select("doc_id", "hit.item_id", "hit.shift", outside.alias("outside"), "hit.words")
+    )
     lined_up = placed.join(items.select("item_id", F.col("words").alias("item")), "item_id").select(
         "doc_id",
         "item_id",
         "shift",
         F.least(F.lit(overlap), F.size("item")).alias("window"),
         F.transform(
-            "item", lambda w, i: F.when((i + F.col("shift") >= 0) & (F.get("words", i + F.col("shift")) == w), F.lit(1)).otherwise(F.lit(0))
+            "item", lambda w, i: F.when((i + F.col("outside") >= 0) & (F.get("words", i + F.col("outside")) == w), F.lit(1)).otherwise(F.lit(0))
         ).alias("equal"),
     )
     matched, start = _best_window(F.col("equal"), F.col("window"))
     best = lined_up.select("doc_id", "item_id", "window", matched.alias("matched"), (start + F.col("shift")).alias("word_at"))
+    enough = F.when(F.col("window") < CHANGEABLE, F.col("window")).otherwise(F.lit(similarity) * F.col("window"))
     return (
-        best.where(F.col("matched") >= F.lit(similarity) * F.col("window"))
+        best.where(F.col("matched") >= enough)
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("matched", "window", (-F.col("word_at")).alias("before"))).alias("best"))
         .select("doc_id", "item_id", "best.matched", "best.window", (-F.col("best.before")).alias("word_at"))
