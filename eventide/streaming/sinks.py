@@ -101,11 +101,9 @@ def add_partitions(spark: SparkSession, table: str, parts: list[dict[str, str]])
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
 
 
-def partition_folder(spark: SparkSession, table: str, part: dict[str, str]) -> str | None:
-    """Where the catalog has a partition's files; None if it has no such partition."""
+def partition_folder(spark: SparkSession, table: str, part: dict[str, str]) -> str:
+    """Where the catalog has the files of a partition that it knows."""
     spec = ", ".join(f"{k} = '{_sql_escape(v)}'" for k, v in part.items())
-    if spark.sql(f"SHOW PARTITIONS {table} PARTITION ({spec})").isEmpty():
-        return None
     return spark.sql(f"DESCRIBE EXTENDED {table} PARTITION ({spec})").where("col_name = 'Location'").first()["data_type"]
 
 
