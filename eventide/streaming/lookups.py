@@ -2,24 +2,33 @@
 
 ``enrich_each_batch`` re-reads the lookup table for every micro-batch, so changes to the table
 reach later readings without restarting the stream. ``lookup_concurrent`` serves stores that
-can only answer point requests: each task keeps a bounded number of requests in flight, fails
-the job on an error or a timeout, and emits rows in input order.
+can only answer point requests, whatever their client: the job asks once per distinct key,
+with a bounded number of requests in flight, and fails on an error or a missed deadline.
 """
 
 from __future__ import annotations
 
-import os
-import sqlite3
-import threading
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+import time
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import Any
 
 import pandas as pd
+import pyarrow.dataset as ds
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions import crc_shard
 from eventide.operators.joins import UNKNOWN_ROOM, room_of
+from eventide.session import run_dir
+from eventide.sources import tables
+from eventide.sources.stored_log import AS_READY, open_store, run_to_end, store_path
+from eventide.streaming.replay import readings_in_order
+from eventide.streaming.sinks import exists
+
+#: Tasks that send requests at once; each has its share of the requests in flight.
+REQUEST_TASKS = 20
 
 
 def enrich_each_batch(
@@ -38,95 +47,110 @@ def enrich_each_batch(
     return rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-# --- a sharded key-value store answering point requests ---------------------------------------
+# --- point requests to a keyed store ------------------------------------------------------------
 
 
-def build_keyed_store(df: DataFrame, key: str, value: str, path: str, shards: int = 16) -> None:
-    """Write ``key -> value`` into ``shards`` SQLite files under ``path`` (a shared folder).
+def answers_in_order(keys: Iterable, fetch: Callable[[Any], Any], in_flight: int, timeout_s: float) -> Iterator[tuple[Any, Any]]:
+    """Each key with what ``fetch`` returns for it, in the order of ``keys``.
 
-    Rows are routed by a fixed hash of the key; every shard is written by exactly one task.
+    At most ``in_flight`` requests run at once. An error of a request is raised here, and so is a
+    ``TimeoutError`` once a request has run for ``timeout_s``, even if it never returns.
     """
-    os.makedirs(path, exist_ok=True)
-    routed = df.select(F.col(key).alias("k"), F.col(value).alias("v"), crc_shard(key, shards).alias("shard"))
-
-    def write(batches):
-        conns: dict[int, sqlite3.Connection] = {}
-        for pdf in batches:
-            for shard, part in pdf.groupby("shard"):
-                conn = conns.get(shard)
-                if conn is None:
-                    conn = sqlite3.connect(os.path.join(path, f"shard-{int(shard)}.sqlite"))
-                    conn.execute("CREATE TABLE IF NOT EXISTS kv (k TEXT PRIMARY KEY, v TEXT)")
-                    conns[shard] = conn
-                conn.executemany("INSERT OR REPLACE INTO kv VALUES (?, ?)", part[["k", "v"]].itertuples(index=False))
-        for conn in conns.values():
-            conn.commit()
-            conn.close()
-        yield pd.DataFrame({"shards": [len(conns)]})
-
-    routed.repartition(shards, "shard").mapInPandas(write, "shards int").collect()
+
+    def timed(key: Any) -> Any:
+        began = time.monotonic()
+        answer = fetch(key)
+        if time.monotonic() - began > timeout_s:
+            raise TimeoutError
+        return answer
+
+    def wait_for(key: Any, deadline: float, request: Future) -> tuple[Any, Any]:
+        try:
+            return key, request.result(max(0.0, deadline - time.monotonic()))
+        except TimeoutError as late:
+            raise TimeoutError(f"no answer for {key!r} within {timeout_s} s") from late
+
+    pool = ThreadPoolExecutor(in_flight)
+    running: deque[tuple[Any, float, Future]] = deque()
+    try:
+        for key in keys:
+            if len(running) == in_flight:
+                yield wait_for(*running.popleft())
+            running.append((key, time.monotonic() + timeout_s, pool.submit(timed, key)))
+        while running:
+            yield wait_for(*running.popleft())
+    finally:
+        # A stuck request must not hold up the failure of its task.
+        pool.shutdown(wait=False, cancel_futures=True)
 
 
 def lookup_concurrent(
     df: DataFrame,
     key: str,
-    store: str,
+    connect: Callable[[], Callable[[Any], str | None]],
     *,
-    shards: int = 16,
-    out: str = "room",
-    default: str = UNKNOWN_ROOM,
+    out: str,
+    default: str | None = None,
     max_in_flight: int = 100,
     timeout_s: float = 5.0,
 ) -> DataFrame:
-    """Add ``out`` by point requests against the store, keeping input order within each task.
+    """Add text column ``out`` with the store's answer for ``key``, or ``default`` if it has none.
 
-    Each Arrow batch asks once per distinct key. At most ``max_in_flight`` requests run at once
-    per task; a request that fails or takes longer than ``timeout_s`` fails the task, and with
-    it the job.
+    ``connect`` runs once per task and returns the function that sends a request; it may use any
+    client, from several threads. Each distinct key is asked for once, and never a null key.
+    ``max_in_flight`` holds for the whole job, and a request that fails or takes longer than
+    ``timeout_s`` fails it. ``df`` is read twice, for its keys and its rows.
     """
-    schema = df.schema.simpleString()[len("struct<"):-1] + f",{out}:string"
-    routed = df.withColumn("_shard", crc_shard(key, shards))
-    cols = df.columns
-
-    def fetch(batches):
-        local = threading.local()
-
-        def get(shard: int, k):
-            conns = getattr(local, "conns", None)
-            if conns is None:
-                conns = local.conns = {}
-            conn = conns.get(shard)
-            if conn is None:
-                file = os.path.join(store, f"shard-{shard}.sqlite")
-                if not os.path.exists(file):
-                    return default
-                conn = conns[shard] = sqlite3.connect(f"file:{file}?mode=ro", uri=True, timeout=timeout_s)
-            row = conn.execute("SELECT v FROM kv WHERE k = ?", (k,)).fetchone()
-            return default if row is None else row[0]
-
-        with ThreadPoolExecutor(max_workers=max_in_flight) as pool:
-            for pdf in batches:
-                # One request per distinct key of the batch; its answer serves every row.
-                wanted = pdf[["_shard", key]].drop_duplicates()
-                futures = [pool.submit(get, int(s), k) for s, k in zip(wanted["_shard"], wanted[key])]
-                answers = {k: f.result(timeout=timeout_s) for k, f in zip(wanted[key], futures)}
-                rows = pdf[cols].copy()
-                rows[out] = [answers[k] for k in pdf[key]]
-                yield rows
-
-    return routed.mapInPandas(fetch, schema)
-
-
-def room_lookup_concurrent(readings: DataFrame, rooms: DataFrame, store: str, shards: int = 16) -> DataFrame:
-    """Messages once per seq, each with its room from the keyed store, ordered by seq."""
-    build_keyed_store(rooms, "sensor_id", "room", store, shards)
-    messages = readings.select("seq", "sensor_id").dropDuplicates(["seq"])
-    return lookup_concurrent(messages, "sensor_id", store, shards=shards).orderBy("seq")
-
-
-def sensor_room_lookup_concurrent(spark: SparkSession, data_dir: str) -> DataFrame:
-    from eventide.session import run_dir
-    from eventide.sources import tables
-
-    store = f"{run_dir(spark, 'room_store')}/store".removeprefix("file:")
-    return room_lookup_concurrent(tables.readings(spark, data_dir), tables.sensor_rooms(spark, data_dir), store)
+    tasks = min(REQUEST_TASKS, max_in_flight)
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fetch = connect()
+        for keys in batches:
+            answers = answers_in_order(keys["_key"], fetch, max_in_flight // tasks, timeout_s)
+            yield pd.DataFrame(answers, columns=["_key", "_answer"])
+
+    keys = df.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull()).distinct().repartition(tasks)
+    answers = keys.mapInPandas(ask, f"_key {df.schema[key].dataType.simpleString()}, _answer string")
+    found = df.join(answers, F.col(key) == F.col("_key"), "left")
+    return found.select(*df.columns, F.coalesce("_answer", F.lit(default)).alias(out))
+
+
+def write_for_point_reads(df: DataFrame, key: str, path: str) -> None:
+    """Write ``df`` as Parquet in the order of ``key``, in small row groups, so that a request reads one."""
+    df.repartitionByRange(key).sortWithinPartitions(key).write.option("parquet.block.size", 1 << 20).parquet(path)
+
+
+def parquet_requests(path: str, key: str, value: str) -> Callable[[], Callable[[Any], Any]]:
+    """A ``connect`` function for tables of ``write_for_point_reads``."""
+
+    def connect() -> Callable[[Any], Any]:
+        files, folder = open_store(path)
+        table = ds.dataset(folder, format="parquet", filesystem=files)
+
+        def fetch(wanted: Any) -> Any:
+            found = table.to_table(columns=[value], filter=ds.field(key) == wanted, use_threads=False)
+            return found[value][0].as_py() if found.num_rows else None
+
+        return fetch
+
+    return connect
+
+
+def sensor_room_lookup_concurrent(spark: SparkSession, data_dir: str, *, batches: int = 2) -> DataFrame:
+    """Each reading message with its sensor's room, asked from the stored rooms, in ``seq`` order."""
+    run = run_dir(spark, "room_requests")
+    write_for_point_reads(tables.sensor_rooms(spark, data_dir), "sensor_id", f"{run}/rooms")
+    connect = parquet_requests(store_path(spark, f"{run}/rooms"), "sensor_id", "room")
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select("seq", "sensor_id").persist(StorageLevel.DISK_ONLY)
+        rooms = lookup_concurrent(batch, "sensor_id", connect, out="room", default=UNKNOWN_ROOM)
+        rooms.write.mode("overwrite").parquet(f"{run}/out/batch={batch_id}")
+        batch.unpersist()
+
+    rows = readings_in_order(spark, data_dir, batches)
+    run_to_end(rows.writeStream.foreachBatch(enrich).option("checkpointLocation", f"{run}/checkpoint").trigger(**AS_READY).start())
+    done = spark.createDataFrame([], "seq bigint, sensor_id string, room string")
+    if exists(spark, f"{run}/out"):
+        done = spark.read.schema(done.schema).parquet(f"{run}/out")
+    return done.select("seq", "sensor_id", "room").orderBy("seq")
