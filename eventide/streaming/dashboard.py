@@ -2,9 +2,8 @@
 
 ``celsius_windows`` writes each closed one-second window's Celsius mean once, in a folder per
 micro-batch (a retried batch rewrites its own folder). ``latest_max_table`` keeps a keyed table
-with each sensor's newest closed 10-second maximum, updated in place as windows close: every
-batch writes a new version that merges its closed windows into the previous version, and
-``lookup_latest`` reads the current rows for a list of sensor ids, as a dashboard does.
+with each sensor's newest closed 10-second maximum, to which every batch appends the windows that
+it closes; ``lookup_latest`` reads the current rows for a list of sensor ids, as a dashboard does.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from eventide.functions import celsius
 from eventide.session import run_dir
 from eventide.sources.stored_log import AS_READY, run_to_end
-from eventide.streaming import sinks
+from eventide.streaming.keyed_table import KeyedTable
 from eventide.streaming.replay import readings_in_order
 from eventide.streaming.windows import Partial, exact_window_stream, flush_open_windows
 
@@ -57,37 +56,20 @@ def latest_max_table(spark: SparkSession, data_dir: str, *, batches: int = 4) ->
     """Maintain the keyed table of each sensor's newest closed 10 s maximum; returns its root."""
     run = run_dir(spark, "latest_max_stream")
     root = f"{run}/table"
-    schema = "sensor_id string, end_ms bigint, max_temp double"
     partials = [Partial("max_temp", "max", F.col("temperature"), "double")]
-
-    def emit(closed: DataFrame, batch_id: int) -> None:
-        newest = closed.groupBy("sensor_id").agg(F.max(F.struct("end_ms", "max_temp")).alias("_n"))
-        previous = _version(spark, root, batch_id, schema)
-        merged = previous.unionByName(newest.select("sensor_id", "_n.end_ms", "_n.max_temp")).groupBy(
-            "sensor_id"
-        ).agg(F.max(F.struct("end_ms", "max_temp")).alias("_n"))
-        merged.select("sensor_id", "_n.end_ms", "_n.max_temp").write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+    emit = _latest_max(spark, root).upsert
 
     _run(spark, readings_in_order(spark, data_dir, batches), run, partials, 10_000, emit)
     return root
 
 
-def _version(spark: SparkSession, root: str, before: int | None, schema: str) -> DataFrame:
-    empty = spark.createDataFrame([], schema)
-    if not sinks.exists(spark, root):
-        return empty
-    versions = spark.read.schema(f"{schema}, v bigint").parquet(root)
-    if before is not None:
-        versions = versions.where(F.col("v") < before)
-    last = versions.agg(F.max("v")).first()[0]
-    return empty if last is None else versions.where(F.col("v") == F.lit(last)).drop("v")
+def _latest_max(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, root, "sensor_id", "end_ms", "sensor_id string, end_ms bigint, max_temp double")
 
 
 def lookup_latest(spark: SparkSession, root: str, sensor_ids: list[str] | None = None) -> DataFrame:
     """Current rows of the keyed table, optionally only for the given sensor ids."""
-    current = _version(spark, root, None, "sensor_id string, end_ms bigint, max_temp double")
-    if sensor_ids is not None:
-        current = current.where(F.col("sensor_id").isin(sensor_ids))
+    current = _latest_max(spark, root).current(sensor_ids)
     return current.select("sensor_id", F.timestamp_millis("end_ms").alias("window_end"), "max_temp")
 
 

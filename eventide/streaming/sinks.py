@@ -35,6 +35,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it doesn't exist."""
+    fs, folder = _fs(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote."""
+    fs, folder = _fs(spark, path)
+    fs.delete(folder, True)
+
+
 def recreate_table(
     spark: SparkSession,
     name: str,
@@ -155,8 +167,7 @@ def latest_batch_state(spark: SparkSession, state_path: str, batch_id: int, sche
 
     State is stored per batch id, so a retried batch recomputes from the same input state.
     """
-    fs, folder = _fs(spark, state_path)
-    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    names = names_in(spark, state_path)
     earlier = [n for n in (int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")) if n < batch_id]
     if not earlier:
         return spark.createDataFrame([], schema)
@@ -177,8 +188,7 @@ def write_batch_state(state: DataFrame, state_path: str, batch_id: int) -> None:
     if batch_id not in kept:
         kept.append(batch_id)
     while len(kept) > 2:
-        fs, old = _fs(state.sparkSession, f"{state_path}/batch={kept.pop(0)}")
-        fs.delete(old, True)
+        remove(state.sparkSession, f"{state_path}/batch={kept.pop(0)}")
 
 
 def delivered(spark: SparkSession, ledger: str, batch_id: int) -> bool:
@@ -198,57 +208,3 @@ def insert_select(df: DataFrame, table: str, checkpoint: str, trigger: dict | No
     renamed = df.toDF(*target[: len(df.columns)])
     trigger = trigger or {"availableNow": True}
     return renamed.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger).toTable(table)
-
-
-# --- keyed tables updated in place, one hash bucket at a time ---------------------------------
-
-DEFAULT_BUCKETS = 64
-
-
-def keyed_table_upsert(
-    batch: DataFrame,
-    batch_id: int,
-    root: str,
-    key: str,
-    order: str,
-    values: list[str],
-    schema: str,
-    *,
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
-    """Merge one micro-batch into a keyed table: for each key the row with the largest ``order``
-    wins. Only the hash buckets the batch touches are rewritten, as a new version named by the
-    batch id; a small manifest (bucket -> version), also stored per batch id, says which version
-    of each bucket is current. A retried batch rewrites the same version and manifest.
-
-    ``schema`` describes the stored rows: ``key``, ``order`` and ``values``.
-    """
-    spark = batch.sparkSession
-    cols = [key, order, *values]
-    fresh = batch.select(*cols).withColumn("kt_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-    touched = fresh.select("kt_bucket").distinct()
-    manifest = latest_batch_state(spark, f"{root}/manifest", batch_id, "kt_bucket int, kt_version bigint")
-    current = manifest.join(touched, "kt_bucket")
-    previous = _stored_rows(spark, root, schema).join(F.broadcast(current), ["kt_bucket", "kt_version"]).select(*cols, "kt_bucket")
-    winner = F.max(F.struct(F.col(order), *[F.col(v) for v in values])).alias("_w")
-    merged = previous.unionByName(fresh).groupBy(key, "kt_bucket").agg(winner)
-    merged.select(key, "_w.*", "kt_bucket").write.mode("overwrite").partitionBy("kt_bucket").parquet(
-        f"{root}/data/kt_version={batch_id}"
-    )
-    new_manifest = manifest.join(touched, "kt_bucket", "left_anti").unionByName(
-        touched.withColumn("kt_version", F.lit(batch_id).cast("long"))
-    )
-    write_batch_state(new_manifest, f"{root}/manifest", batch_id)
-
-
-def _stored_rows(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    full = f"{schema}, kt_version bigint, kt_bucket int"
-    if not exists(spark, f"{root}/data"):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(f"{root}/data")
-
-
-def keyed_table_current(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The current rows of a keyed table: each bucket at its latest version."""
-    manifest = latest_batch_state(spark, f"{root}/manifest", 2**62, "kt_bucket int, kt_version bigint")
-    return _stored_rows(spark, root, schema).join(F.broadcast(manifest), ["kt_bucket", "kt_version"]).drop("kt_bucket", "kt_version")

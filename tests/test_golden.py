@@ -370,24 +370,6 @@ def test_user_hooks_match_built_ins(spark, sf001):
     assert all(abs(x.avg - want[(x.sensor_id, x.window_end_ms)]) < 1e-9 for x in reduced)
 
 
-def test_keyed_table_upsert_rewrites_touched_buckets_idempotently(spark, tmp_path):
-    from eventide.streaming.sinks import keyed_table_current, keyed_table_upsert
-
-    schema = "k string, o long, v string"
-    root = str(tmp_path / "keyed")
-
-    def batch(rows):
-        return spark.createDataFrame(rows, schema)
-
-    keyed_table_upsert(batch([("a", 1, "x"), ("b", 1, "y")]), 0, root, "k", "o", ["v"], schema, buckets=4)
-    keyed_table_upsert(batch([("a", 2, "z"), ("c", 2, "w"), ("c", 1, "old")]), 1, root, "k", "o", ["v"], schema, buckets=4)
-    # The same batch delivered again after a failure.
-    keyed_table_upsert(batch([("a", 2, "z"), ("c", 2, "w"), ("c", 1, "old")]), 1, root, "k", "o", ["v"], schema, buckets=4)
-    keyed_table_upsert(batch([("b", 0, "stale")]), 2, root, "k", "o", ["v"], schema, buckets=4)
-    got = sorted((r.k, r.v) for r in keyed_table_current(spark, root, schema).collect())
-    assert got == [("a", "z"), ("b", "y"), ("c", "w")]
-
-
 def test_running_sum_with_null_keys_across_blocks(spark):
     from eventide.operators.scan import Running, running
 
