@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from eventide.llm.common import broadcast_if_small, id_and_text, slices, stage, with_text
 
-#: Shorter lines are compared exactly, as one character can be all that they say.
-LEAST_CHARS = 20
+#: In shorter lines one edit changes over a fifth of the text, so they are compared exactly.
+LEAST_CHARS = 5
 #: Lines with a half in common that are broadcast at most to fetch their texts.
 BROADCAST_LINES = 1_000_000
 _P = np.uint64(0x9E3779B97F4A7C15)
@@ -127,11 +127,11 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, id_col:
     known = stage(distinct.join(near, "key", "left").where("n > 1 or near").select("key", "first", F.coalesce("near", F.lit(False)).alias("near")), "known")
     gone = lines.select("key", "doc_id", "digest", "at").join(known, "key").where(F.col("near") | (place != F.col("first")))
     dropped = gone.groupBy("doc_id", "digest").agg(F.collect_set("at").alias("gone"))
-    split = F.split("text", "\n")
-    kept = F.filter(F.transform(split, lambda line, at: F.struct(line.alias("line"), at.alias("at"))), lambda s: ~F.array_contains("gone", s["at"]))
-    return with_text(texts, dropped, "left").select(
+    split = with_text(texts, dropped, "left").withColumn("lines", F.split("text", "\n"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    return split.select(
         "doc_id",
-        F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept["line"], "\n")).alias("text"),
-        F.size(split).cast("long").alias("n_lines"),
+        F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda at: F.get("lines", at)), "\n")).alias("text"),
+        F.size("lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"),
     )

@@ -52,6 +52,14 @@ def test_lines_match_a_comparison_of_all_pairs(spark):
     assert sum(r.n_dropped for r in got) > 40
 
 
+def test_short_lines_and_a_document_of_very_many_lines(spark):
+    lines = [f"{i:05d}{i:05d}" for i in range(20_000)]
+    rows = [(1, "12:30\nab"), (2, "12:31\nac\nab"), (3, "\n".join(lines)), (4, "\n".join([*lines[::2], "new one"]))]
+    got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got[2].text == "ac" and got[3].n_dropped == 0
+    assert got[4].text == "new one" and got[4].n_dropped == 10_000
+
+
 def test_null_ids_repeated_rows_and_an_empty_table(spark):
     schema = "doc_id bigint, text string"
     rows = [(None, "same line\n\nother"), (1, "same line\nnew"), (1, "same line\nnew"), (1, "new\nsame line"), (2, None)]
