@@ -8,8 +8,9 @@ spoils at most one pivot, so the other one lies in the near word's prefix, as lo
 prefix reaches at least as far in the order.
 
 The edit lies on one side of the pivot it spares. The text on the other side is the same in
-both words, which fixes the pivot's position there, and so is one half of the text on the
-edit's own side. Words are joined on this outer text, a head and a tail, and then verified.
+both words, which fixes the pivot's position there, and so is the edit's own side but for two
+letters around the edit. Words are joined on this outer text, a head and a tail, and then
+verified. Few words share all but two letters, however many words there are.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,11 +42,13 @@ def word_counts(docs: DataFrame, min_length: int = 7, least: int = 2, text_col:
         for batch in slices(batches, 2048):
             found: Counter[str] = Counter()
             for text in batch.column(0).to_pylist():
-                found.update(run.findall(text.lower().decode()))  # bytes: only A-Z change
+                if text is not None:
+                    found.update(run.findall(text.lower().decode()))  # bytes: only A-Z change
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], names=["word", "n"])
 
     bound_batches(docs.sparkSession)
-    texts = docs.where(docs[text_col].isNotNull()).select(utf8(docs[text_col]).alias("text"))
+    # No filter on the text here: one that is computed, say by a function in Python, would be computed twice.
+    texts = docs.select(utf8(docs[text_col]).alias("text"))
     return texts.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
@@ -80,20 +84,36 @@ def prefix_and_pivots(word: str, order: dict[str, int]) -> tuple[list[int], int,
     return prefix, last, best[1], best[2]
 
 
+@cache
+def _right_keys(length: int, pivot: int) -> frozenset[tuple[int, int]]:
+    """Lengths of heads and tails, one of which an edit to the right of the pivot leaves as it is."""
+    cuts = range(pivot + 2, max(length, pivot + 3), 2)
+    return frozenset((cut, max(length - cut - 2, 0)) for cut in cuts)
+
+
+@cache
+def _left_keys(length: int, pivot: int) -> frozenset[tuple[int, int]]:
+    """The same for an edit to the left."""
+    return frozenset((max(cut - 2, 0), length - cut) for cut in range(pivot, min(0, pivot - 1), -2))
+
+
 def _pivot_keys(length: int, left: int, right: int) -> set[tuple[int, int]]:
     """Lengths of heads and tails, one of which any single edit leaves as it is."""
-    after, before = (length - left - 2) // 2, right // 2
-    return {(left + 2 + after, 0), (left + 2, after), (0, length - right + before), (before, length - right)}
+    return {key for pivot in (left, right) for side in (_left_keys, _right_keys) for key in side(length, pivot)}
 
 
-def _prefix_keys(length: int, prefix: list[int]) -> set[tuple[int, int]]:
-    """The same for every prefix pair as the pivot of a word that is up to one letter longer or shorter."""
+@cache
+def _prefix_pair_keys(length: int, pair: int) -> frozenset[tuple[int, int]]:
+    """The same for a pair as the pivot of a word that is up to one letter longer or shorter."""
     keys = set()
-    for i in prefix:
-        for change in (-1, 0, 1):
-            after, before = (length + change - i - 2) // 2, (i + change) // 2
-            keys |= {(i + 2 + after, 0), (i + 2, after), (0, length - i + before), (before, length - i)}
-    return {(head, tail) for head, tail in keys if head >= 0 and tail >= 0 and head + tail <= length}
+    for change in (-1, 0, 1):
+        keys |= _right_keys(length + change, pair) | _left_keys(length + change, pair + change)
+    return frozenset((head, tail) for head, tail in keys if head + tail <= length)
+
+
+def _prefix_keys(length: int, prefix: list[int]) -> set[tuple[int, int]]:
+    """The same for every prefix pair."""
+    return set().union(*(_prefix_pair_keys(length, pair) for pair in prefix))
 
 
 def _entries(order: dict[str, int], pivots: bool):

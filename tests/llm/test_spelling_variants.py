@@ -6,6 +6,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 from eventide.llm import spelling_variants
 
 
@@ -53,6 +54,21 @@ def test_groups_match_a_comparison_of_all_pairs(spark):
     assert any(form and root != form for form, root, *_ in got.values())
 
 
+def test_long_words_meet_only_if_they_share_all_but_two_letters():
+    for length in range(4, 30):
+        for left in range(length - 3):
+            keys = spelling_variants._pivot_keys(length, left, length - 2)
+            assert all(length - head - tail <= 2 for head, tail in keys)
+
+
+def test_computed_texts_are_computed_once(spark):
+    text = F.udf(lambda i: f"endings {i}", "string")
+    words = spelling_variants.word_counts(spark.range(3).select(text("id").alias("text")))
+    plan = words._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("EvalPython") == 1
+    assert [tuple(r) for r in words.collect()] == [("endings", 3)]
+
+
 def test_words_are_counted_over_whole_texts(spark):
     texts = [("Straße straßE-strasse", 1), ("ÀBC àbc", 1), (None, 1), ("", 1), ("x " * 50_000 + "endings endings", 1)]
     docs = spark.createDataFrame(texts, "text string, word int")
