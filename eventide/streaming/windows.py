@@ -76,10 +76,11 @@ def exact_window_batch(
     ts_ms: str = "ts_ms",
     order: str = "seq",
     dedup: bool = True,
-) -> DataFrame:
-    """Process one micro-batch; returns the windows it closes (keys, end_ms, partials).
+) -> tuple[DataFrame, DataFrame]:
+    """Process one micro-batch; returns the windows it closes (keys, end_ms, partials), and all windows.
 
-    With ``dedup`` rows repeating an ``order`` value are copies and count once."""
+    All windows are persisted, so that storing the open ones and emitting the closed ones merges
+    them once; the caller unpersists them. With ``dedup`` rows repeating an ``order`` value are copies and count once."""
     keys = [k for k, _ in state.keys]
     open_windows, prev_max = state.load(batch_id)
     rows = running(batch, [], order, [Running("_before", "max", F.col(ts_ms), include_current=False)], dedup_on_order=dedup)
@@ -89,18 +90,18 @@ def exact_window_batch(
     fresh = accepted.groupBy(*keys, "end_ms").agg(*[_PARTIAL[p.kind](p.expr).alias(p.name) for p in state.partials])
     merged = open_windows.unionByName(fresh).groupBy(*keys, "end_ms").agg(
         *[_MERGE[p.kind](p.name).alias(p.name) for p in state.partials]
-    )
+    ).persist()
     batch_max = batch.agg(F.max(ts_ms)).first()[0]
     seen = [v for v in (prev_max, batch_max) if v is not None]
     new_max = max(seen) if seen else None
     if new_max is None:
         state.save(batch_id, merged, None)
-        return merged.limit(0)
+        return merged.limit(0), merged
     wm_after = new_max - delay_ms
     closed_cond = (F.col("end_ms") - F.lit(1)) <= F.lit(wm_after)
     closed = merged.where(closed_cond)
     state.save(batch_id, merged.where(~closed_cond), new_max)
-    return closed
+    return closed, merged
 
 
 def exact_window_stream(
@@ -122,10 +123,18 @@ def exact_window_stream(
     state = WindowState(spark, state_path, keys, partials)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        closed = exact_window_batch(
-            state, batch, batch_id, size_ms=size_ms, delay_ms=delay_ms, order=order, dedup=dedup
-        )
-        emit(closed, batch_id)
+        # Several steps read the batch; without this each would read the source again.
+        batch.persist()
+        try:
+            closed, windows = exact_window_batch(
+                state, batch, batch_id, size_ms=size_ms, delay_ms=delay_ms, order=order, dedup=dedup
+            )
+            try:
+                emit(closed, batch_id)
+            finally:
+                windows.unpersist()
+        finally:
+            batch.unpersist()
 
     trigger = trigger or {"availableNow": True}
     return (
