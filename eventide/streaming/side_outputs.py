@@ -77,7 +77,7 @@ def late_split_stream(spark: SparkSession, data_dir: str, *, delay_ms: int = 5_0
     rows = readings_in_order(spark, data_dir, batches)
     state_path, main_path, side_path = f"{run}/state", f"{run}/main", f"{run}/side"
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
+    def split(batch: DataFrame, batch_id: int) -> None:
         prev = sinks.latest_batch_state(spark, state_path, batch_id, "max_ts bigint").agg(F.max("max_ts")).first()[0]
         scanned = running(batch, [], "seq", [Running("_before", "max", F.col("ts_ms"), include_current=False)],
                           dedup_on_order=True)
@@ -96,6 +96,14 @@ def late_split_stream(spark: SparkSession, data_dir: str, *, delay_ms: int = 5_0
             spark.createDataFrame([(max(seen) if seen else None,)], "max_ts bigint"), state_path, batch_id
         )
 
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # Several steps read the batch; without this each would read the source again.
+        batch.persist()
+        try:
+            split(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     run_to_end(rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{run}/checkpoint").start())
     schema = "seq bigint, sensor_id string, event_time timestamp, temperature double, late boolean"
     cols = ["seq", "sensor_id", "event_time", "temperature", "late"]
