@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_BLOCK = 4_000_000
 # Upper bound on the number of blocks, which bounds the per-key summary and the split list.
 MAX_BLOCKS = 100_000
+# Up to this many blocks the summary, at most two keys per block in each block, is broadcast.
+BROADCAST_BLOCKS = 1_000
 
 _BLOCK = "_blk"
 KINDS = ("max", "min", "sum", "last", "first")
@@ -149,9 +151,31 @@ def running(
     ``rows_hint`` is an optional upper bound on the input rows (see ``block_column``).
     """
     order = [order] if isinstance(order, str) else list(order)
-    rows, multi_block, block_rows = block_column(df, order[0], rows_per_block, rows_hint)
-    if multi_block and keys:
+    rows, blocks = cut(df, keys, order[0], rows_per_block=rows_per_block, rows_hint=rows_hint)
+    return scan(rows, blocks, keys, order, specs, dedup_on_order=dedup_on_order).drop(_BLOCK)
+
+
+def cut(
+    df: DataFrame, keys: list[str], order: str, *, rows_per_block: int | None = None, rows_hint: int | None = None
+) -> tuple[DataFrame, int]:
+    """``df`` with the blocks that ``scan`` needs, and their number."""
+    n = rows_hint if rows_hint is not None else df.select(order).count()
+    rows, multi_block, block_rows = block_column(df, order, rows_per_block, n)
+    if not multi_block:
+        return rows, 1
+    if keys:
         rows = _split_hot_keys_only(rows, keys, max(1, block_rows // 2))
+    return rows, max(2, math.ceil(n / block_rows))
+
+
+def scan(
+    rows: DataFrame, blocks: int, keys: list[str], order: list[str], specs: list[Running], *, dedup_on_order: bool = False
+) -> DataFrame:
+    """``running`` over rows that ``cut`` has split by the same keys and order.
+
+    The rows keep their blocks, so that further scans of them need no further shuffle.
+    """
+    multi_block = blocks > 1
     parts = [*keys, _BLOCK]
     window = Window.partitionBy(*parts).orderBy(*order)
 
@@ -178,6 +202,8 @@ def running(
             *[_carry(s, F.col(f"_sum_{s.name}"), carry_window).alias(f"_carry_{s.name}") for s in specs],
         )
         carry = carry.select(*[F.col(p).alias(f"_c{p}") for p in parts], *[f"_carry_{s.name}" for s in specs])
+        if blocks <= BROADCAST_BLOCKS:
+            carry = F.broadcast(carry)
         cond = F.col(_BLOCK) == F.col(f"_c{_BLOCK}")
         for k in keys:
             cond = cond & F.col(k).eqNullSafe(F.col(f"_c{k}"))
@@ -186,7 +212,7 @@ def running(
 
     for s in specs:
         out = out.withColumn(s.name, _combine(s, carry_cols[s.name], F.col(local_names[s.name])))
-    drop = [*local_names.values(), _BLOCK]
+    drop = list(local_names.values())
     if multi_block:
         drop += [f"_carry_{s.name}" for s in specs]
     return out.drop(*drop)

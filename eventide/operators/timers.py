@@ -7,9 +7,8 @@ stored.
 
 The messages split into independent parts at two kinds of cut where the state is known to be
 "no timer pending": a fall (it cancels any timer), and a message with no rise during the
-preceding ``duration`` (any timer started earlier is due by then and has fired). Part ids and
-each part's successor start come from skew-safe ordered scans; the parts, a bounded number per
-group, are then folded in pandas with a plain loop, the one piece of per-row logic Spark has no
+preceding ``duration`` (any timer started earlier is due by then and has fired). Part ids come
+from skew-safe ordered scans; the parts, a bounded number per group, are then folded in pandas with a plain loop, the one piece of per-row logic Spark has no
 expression for. A part only grows long while a sensor keeps rising more often than once per
 ``duration`` without ever falling, which the value range of a real sensor bounds.
 """
@@ -20,8 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import Running, running
-from eventide.session import shared_dir
+from eventide.operators.scan import Running, cut, scan
 
 SEGMENTS_PER_GROUP = 4096
 
@@ -37,41 +35,31 @@ def rising_warnings(
     valid = readings.where(F.col("temperature").isNotNull()).select(
         "seq", "sensor_id", "temperature", F.unix_micros(clock).alias("t")
     )
-    n = valid.count()
-    with_prev = running(
-        valid, ["sensor_id"], "seq",
-        [Running("prev", "last", F.col("temperature"), include_current=False)],
-        dedup_on_order=True, rows_per_block=rows_per_block, rows_hint=n,
-    )
+    # The three scans share their blocks, and so one shuffle.
+    rows, blocks = cut(valid, ["sensor_id"], "seq", rows_per_block=rows_per_block)
+
+    def scanned(rows: DataFrame, spec: Running, **kw) -> DataFrame:
+        return scan(rows, blocks, ["sensor_id"], ["seq"], [spec], **kw)
+
+    with_prev = scanned(rows, Running("prev", "last", F.col("temperature"), include_current=False), dedup_on_order=True)
     prev = F.coalesce(F.col("prev"), F.lit(0.0))
     rises = (prev != F.lit(0.0)) & (F.col("temperature") > prev)
     falls = (prev != F.lit(0.0)) & (F.col("temperature") < prev)
     duration_us = duration_ms * 1000
-    with_rise = running(
-        with_prev.withColumn("_rise_t", F.when(rises, F.col("t"))), ["sensor_id"], "seq",
-        [Running("_last_rise", "last", F.col("_rise_t"), include_current=False)],
-        rows_per_block=rows_per_block, rows_hint=n,
+    with_rise = scanned(
+        with_prev.withColumn("_rise_t", F.when(rises, F.col("t"))),
+        Running("_last_rise", "last", F.col("_rise_t"), include_current=False),
     )
     quiet = F.col("_last_rise").isNull() | (F.col("_last_rise") <= F.col("t") - F.lit(duration_us))
-    segmented = running(
-        with_rise.withColumn("_cut", (falls | quiet).cast("long")), ["sensor_id"], "seq",
-        [Running("seg", "sum", F.col("_cut"))], rows_per_block=rows_per_block, rows_hint=n,
-    )
-    # Both the part starts and the fold read the segmented rows; a reliable checkpoint in the
-    # shared folder computes the three scans once and cuts the lineage.
-    shared_dir(readings.sparkSession)
-    segmented = segmented.select("seq", "sensor_id", "temperature", "prev", "t", "seg").checkpoint(eager=True)
-    starts = segmented.groupBy("sensor_id", "seg").agg(F.min(F.struct("seq", "t")).alias("_s")).select(
-        "sensor_id", "seg", F.col("_s.t").alias("start_t"), (-F.col("seg")).alias("_neg")
+    segmented = scanned(with_rise.withColumn("_cut", (falls | quiet).cast("long")), Running("seg", "sum", F.col("_cut")))
+    # A timer pending at the end of a part needs the start of the next one, so the first message
+    # of a group is also the last of the group before.
+    group = F.floor(F.col("seg") / F.lit(SEGMENTS_PER_GROUP))
+    opens = (F.col("_cut") == 1) & (F.col("seg") % F.lit(SEGMENTS_PER_GROUP) == 0)
+    grouped = segmented.select(
+        "seq", "sensor_id", "temperature", prev.alias("prev"), "t", "seg",
+        F.explode(F.when(opens, F.array(group, group - 1)).otherwise(F.array(group))).alias("_grp"),
     )
-    following = running(
-        starts, ["sensor_id"], "_neg", [Running("next_start", "last", F.col("start_t"), include_current=False)],
-        rows_per_block=rows_per_block, rows_hint=n,
-    ).select("sensor_id", "seg", "next_start")
-    rows = segmented.select(
-        "seq", "sensor_id", "temperature", F.coalesce(F.col("prev"), F.lit(0.0)).alias("prev"), "t", "seg"
-    ).join(following, ["sensor_id", "seg"])
-    grouped = rows.withColumn("_grp", F.floor(F.col("seg") / F.lit(SEGMENTS_PER_GROUP)))
 
     # Defined here so that it ships to the Python workers with the query.
     def fold_segments(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -81,11 +69,11 @@ def rising_warnings(
         t = pdf["t"].to_numpy()
         v = pdf["temperature"].to_numpy()
         p = pdf["prev"].to_numpy()
-        nxt = pdf["next_start"].to_numpy()
         sensor = pdf["sensor_id"].iloc[0] if len(pdf) else None
         n = len(pdf)
+        following = (pdf["_grp"].iloc[0] + 1) * SEGMENTS_PER_GROUP if n else 0
         i = 0
-        while i < n:
+        while i < n and seg[i] < following:
             j = i
             while j + 1 < n and seg[j + 1] == seg[i]:
                 j += 1
@@ -98,8 +86,7 @@ def rising_warnings(
                 if prev != 0.0 and v[k] > prev and timer is None:
                     timer = t[k] + duration_us
                 prev = v[k]
-            end = nxt[j]
-            if timer is not None and (pd.isna(end) or timer <= end):
+            if timer is not None and (j + 1 == n or timer <= t[j + 1]):
                 fired.append(timer)
             i = j + 1
         sensors = pd.Series([sensor] * len(fired), dtype=object)
