@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 # Rows one window task may hold; above this the order column is cut into blocks.
 DEFAULT_ROWS_PER_BLOCK = 4_000_000
+# A scan without keys has one task per block, so its blocks are smaller until there are this many.
+GLOBAL_BLOCKS, MIN_ROWS_PER_BLOCK = 200, 500_000
 # Upper bound on the number of blocks, which bounds the per-key summary and the split list.
 MAX_BLOCKS = 100_000
 # Up to this many blocks the summary, at most two keys per block in each block, is broadcast.
@@ -160,6 +162,8 @@ def cut(
 ) -> tuple[DataFrame, int]:
     """``df`` with the blocks that ``scan`` needs, and their number."""
     n = rows_hint if rows_hint is not None else df.select(order).count()
+    if not keys:
+        rows_per_block = rows_per_block or min(DEFAULT_ROWS_PER_BLOCK, max(MIN_ROWS_PER_BLOCK, n // GLOBAL_BLOCKS))
     rows, multi_block, block_rows = block_column(df, order, rows_per_block, n)
     if not multi_block:
         return rows, 1

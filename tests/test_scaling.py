@@ -6,6 +6,8 @@ from __future__ import annotations
 import pandas as pd
 
 from eventide.operators import timers
+from eventide.operators.scan import cut
+from eventide.streaming import delivery
 
 READING = "seq bigint, sensor_id string, ts_ms bigint, temperature double, arrived_at timestamp"
 
@@ -28,3 +30,27 @@ def test_timers_pending_between_groups_of_parts(spark, monkeypatch):
     whole = sorted(timers.rising_warnings(readings, 250).collect())
     monkeypatch.setattr(timers, "SEGMENTS_PER_GROUP", 2)
     assert whole and sorted(timers.rising_warnings(readings, 250).collect()) == whole
+
+
+def test_a_scan_without_keys_is_spread_early(spark):
+    assert cut(spark.range(1_200_000), [], "id")[1] > 1
+    assert cut(spark.range(1_200_000), ["id"], "id")[1] == 1
+
+
+def _streamed(spark, tmp_path, monkeypatch, module, job):
+    """Rows of a window job over readings that all come twice, and the state operators that it used."""
+    readings = _readings(spark, 200)
+    readings.unionByName(readings).coalesce(1).write.parquet(f"{tmp_path}/readings.parquet")
+    used, run = [], module.run_to_end
+
+    def run_to_end(query):
+        run(query)
+        used.extend(query.lastProgress["stateOperators"])
+
+    monkeypatch.setattr(module, "run_to_end", run_to_end)
+    return job(spark, str(tmp_path), batches=3).collect(), used
+
+
+def test_transactional_files_take_copies_once_without_state(spark, tmp_path, monkeypatch):
+    rows, used = _streamed(spark, tmp_path, monkeypatch, delivery, delivery.transactional_files)
+    assert len(rows) == 60 == len({r.end_iso for r in rows}) and used == []
