@@ -8,6 +8,7 @@ as micro-batches arrive in ``seq`` order (true for the bus and for ordered repla
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,29 +20,37 @@ from eventide.streaming.replay import readings_in_order
 
 ALERT_SCHEMA = "seq long, sensor_id string, temperature double, diff double"
 STATE_SCHEMA = "prev double, seen boolean"
+#: Alerts of one sensor that leave the worker together.
+ALERTS_AT_ONCE = 10_000
 
 
-def jump_alert_stream(readings: DataFrame, threshold: float = 1.7, *, skip_first: bool = False) -> DataFrame:
-    """Streaming jump alerts per sensor (first reading against 0.0 unless ``skip_first``)."""
+def jump_step(threshold: float, skip_first: bool = False):
+    """The state machine of one sensor: its new messages and its state to alerts."""
 
     def step(key, batches, state):
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+        # A busy sensor may send most of a micro-batch: only its numbers are held, never its ids.
+        chunks = [(pdf["seq"].to_numpy(copy=True), pdf["temperature"].to_numpy(copy=True)) for pdf in batches]
+        seq, temps = (np.concatenate(column) for column in zip(*chunks))
+        order = np.argsort(seq, kind="stable")
+        seq, temps = seq[order], temps[order]
         prev, seen = state.get if state.exists else (0.0, False)
-        out = []
-        for seq, sensor, temp in zip(pdf["seq"], pdf["sensor_id"], pdf["temperature"]):
-            if not (skip_first and not seen):
-                diff = abs(temp - prev)
-                if diff > threshold:
-                    out.append((int(seq), sensor, float(temp), float(diff)))
-            prev, seen = float(temp), True
-        state.update((prev, seen))
-        yield pd.DataFrame(out, columns=["seq", "sensor_id", "temperature", "diff"]).astype(
-            {"seq": "int64", "sensor_id": object, "temperature": "float64", "diff": "float64"}
-        )
+        diff = np.abs(np.diff(temps, prepend=prev))
+        alerts = np.flatnonzero(diff > threshold)
+        if skip_first and not seen:
+            alerts = alerts[alerts > 0]
+        state.update((float(temps[-1]), True))
+        for start in range(0, alerts.size, ALERTS_AT_ONCE):
+            rows = alerts[start : start + ALERTS_AT_ONCE]
+            yield pd.DataFrame({"seq": seq[rows], "sensor_id": key[0], "temperature": temps[rows], "diff": diff[rows]})
+
+    return step
 
+
+def jump_alert_stream(readings: DataFrame, threshold: float = 1.7, *, skip_first: bool = False) -> DataFrame:
+    """Streaming jump alerts per sensor (first reading against 0.0 unless ``skip_first``)."""
     valid = readings.where(F.col("temperature").isNotNull()).select("seq", "sensor_id", "temperature")
     return valid.groupBy("sensor_id").applyInPandasWithState(
-        step, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        jump_step(threshold, skip_first), ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import weakref
+from types import SimpleNamespace
 
+import numpy as np
 import pandas as pd
 
 from eventide.operators import timers
 from eventide.operators.scan import cut
 from eventide.streaming import dashboard, delivery
+from eventide.streaming.stateful import jump_step
 
 READING = "seq bigint, sensor_id string, ts_ms bigint, temperature double, arrived_at timestamp"
 
@@ -37,6 +41,23 @@ def test_a_scan_without_keys_is_spread_early(spark):
     assert cut(spark.range(1_200_000), ["id"], "id")[1] == 1
 
 
+def test_a_busy_sensor_is_not_held_as_frames():
+    frames = []
+
+    def chunks():
+        for i in range(6):
+            pdf = pd.DataFrame({"seq": [2 * i + 1, 2 * i], "sensor_id": "s", "temperature": [10.0 * i, 10.0 * i + 1]})
+            frames.append(weakref.ref(pdf))
+            yield pdf
+            del pdf
+            assert sum(f() is not None for f in frames) <= 1
+
+    state = SimpleNamespace(exists=False, update=lambda new: None)
+    alerts = pd.concat(jump_step(1.7)(("s",), chunks(), state))
+    assert alerts["seq"].tolist() == [2, 4, 6, 8, 10]
+    assert np.allclose(alerts["diff"], 11.0)
+
+
 def _streamed(spark, tmp_path, monkeypatch, module, job):
     """Rows of a window job over readings that all come twice, and the state operators that it used."""
     readings = _readings(spark, 200)
