@@ -8,8 +8,10 @@ from types import SimpleNamespace
 import numpy as np
 import pandas as pd
 
+from pyspark.sql import functions as F
+
 from eventide.operators import timers
-from eventide.operators.scan import cut
+from eventide.operators.scan import Running, cut, running
 from eventide.streaming import dashboard, delivery
 from eventide.streaming.stateful import jump_step
 
@@ -41,6 +43,26 @@ def test_a_scan_without_keys_is_spread_early(spark):
     assert cut(spark.range(1_200_000), ["id"], "id")[1] == 1
 
 
+def _broadcast_sizes(plan) -> list[int]:
+    """Bytes of every table that a finished query has broadcast."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _broadcast_sizes(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _broadcast_sizes(plan.plan())
+    own = [plan.metrics().apply("dataSize").value()] if kind == "BroadcastExchangeExec" else []
+    return own + [size for i in range(plan.children().size()) for size in _broadcast_sizes(plan.children().apply(i))]
+
+
+def test_scans_in_blocks_broadcast_little(spark):
+    key = F.when(F.col("id") % 3 > 0, F.concat(F.lit("s"), F.col("id") % 3))
+    rows = spark.range(3000).select("id", key.alias("k"))
+    counts = running(rows, ["k"], "id", [Running("n", "sum", F.lit(1))], rows_per_block=500)
+    assert all(r.n == r.id // 3 + 1 for r in counts.collect())
+    sizes = _broadcast_sizes(counts._jdf.queryExecution().executedPlan())
+    assert sizes and sum(sizes) < 8 << 20
+
+
 def test_a_busy_sensor_is_not_held_as_frames():
     frames = []
 
