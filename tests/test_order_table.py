@@ -54,6 +54,14 @@ def test_a_retried_append_neither_loses_nor_repeats(spark, tmp_path):
         assert sorted(r.id for r in spark.read.parquet(location).collect()) == list(range(1000))
 
 
+def test_value_partitions_get_one_file_each(spark, tmp_path):
+    message = ["'rows_pipe' topic", "0 kafka_partition", "id kafka_offset", "timestamp_seconds(id) broker_ts", "'' msg_key"]
+    rows = spark.range(400).selectExpr(*message, "concat(id, '|a', id % 5, '|b') value")
+    rows.write.parquet(f"{tmp_path}/topic_messages.parquet")
+    stored = etl.pipe_rows_dynamic_partitions(spark, str(tmp_path), table="one_file_by_test")
+    assert stored.count() == 400 and len(stored.inputFiles()) == 5
+
+
 def test_partitions_show_while_the_stream_runs(spark, small):
     shown = []
     real = sinks.add_partitions
