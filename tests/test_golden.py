@@ -292,6 +292,18 @@ def test_commit_report_counts_rows_around_commit(spark):
     assert out == [("2020-06-29", "12", 1, 2, True), ("2020-06-29", "13", 1, 0, False)]
 
 
+def test_commit_report_of_late_hours_and_equal_broker_times(spark):
+    # Made-up orders, two of them at the same broker time. Hour 10 comes after the watermark has
+    # passed it, so it commits with its first row. 12:01:05 is not beyond hour 12 and both delays.
+    texts = ["12:01:05", "10:59:59", "12:01:05.001", "12:00:00", "10:00:00", "10:30:00"]
+    rows = [(f'{{"user_id": null, "log_ts": "2020-06-29 {t}"}}', 0, i, max(i, 2)) for i, t in enumerate(texts)]
+    sent = spark.createDataFrame(rows, "value string, kafka_partition int, kafka_offset bigint, s bigint")
+    parsed = messages.parse_json_orders(sent.select("value", "kafka_partition", "kafka_offset", F.timestamp_seconds("s").alias("broker_ts")))
+    want = [("2020-06-29", "10", 1, 2, True), ("2020-06-29", "12", 2, 1, True)]
+    assert sorted(tuple(r) for r in messages.commit_report(parsed).collect()) == want
+    assert messages.commit_report(parsed.where("hr = '99'")).collect() == []
+
+
 def test_clock_skew_percentiles_close_to_exact(spark, sf001):
     from eventide.sources import tables
 

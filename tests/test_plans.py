@@ -57,6 +57,11 @@ def test_topic_filter_reaches_the_scan(spark, sf001):
     assert any("topic" in line for line in pushed)
 
 
+def test_commit_report_reads_orders_twice_at_most(spark, sf001):
+    text = plan_text(messages.partition_commit_report(spark, sf001))
+    assert 0 < sum(line.startswith("ReadSchema") for line in text.splitlines()) <= 2
+
+
 def test_hot_key_is_spread_over_bounded_groups(spark):
     # Made-up skewed input: one key holds 90% of the rows.
     n, per_block = 20_000, 1_000
