@@ -29,6 +29,8 @@ from eventide.streaming.sinks import exists
 
 #: Tasks that send requests at once; each has its share of the requests in flight.
 REQUEST_TASKS = 20
+#: Up to this many answers, about 10 MB, are sent to all executors, so that the rows stay where they are.
+BROADCAST_ANSWERS = 100_000
 
 
 def enrich_each_batch(
@@ -99,7 +101,8 @@ def lookup_concurrent(
     ``connect`` runs once per task and returns the function that sends a request; it may use any
     client, from several threads. Each distinct key is asked for once, and never a null key.
     ``max_in_flight`` holds for the whole job, and a request that fails or takes longer than
-    ``timeout_s`` fails it. ``df`` is read twice, for its keys and its rows.
+    ``timeout_s`` fails it. ``df`` is read twice, first for its keys and later for its rows. All
+    answers are fetched before this returns, and kept as a checkpoint.
     """
     tasks = min(REQUEST_TASKS, max_in_flight)
 
@@ -110,7 +113,9 @@ def lookup_concurrent(
             yield pd.DataFrame(answers, columns=["_key", "_answer"])
 
     keys = df.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull()).distinct().repartition(tasks)
-    answers = keys.mapInPandas(ask, f"_key {df.schema[key].dataType.simpleString()}, _answer string")
+    answers = keys.mapInPandas(ask, f"_key {df.schema[key].dataType.simpleString()}, _answer string").checkpoint()
+    if answers.count() <= BROADCAST_ANSWERS:
+        answers = F.broadcast(answers)
     found = df.join(answers, F.col(key) == F.col("_key"), "left")
     return found.select(*df.columns, F.coalesce("_answer", F.lit(default)).alias(out))
 

@@ -7,7 +7,9 @@ import time
 
 import pytest
 
+from eventide.streaming import lookups
 from eventide.streaming.lookups import answers_in_order, lookup_concurrent
+from test_plans import plan_text
 
 
 def test_answers_keep_the_order_and_the_limit():
@@ -51,6 +53,28 @@ def test_rows_get_the_answer_of_any_store(spark):
     assert lookup_concurrent(rows.where("n > 9"), "id", connect, out="room").count() == 0
 
 
+@pytest.mark.parametrize("most_sent", [0, 100])
+def test_each_key_is_asked_for_once_before_rows_are_joined(spark, tmp_path, monkeypatch, most_sent):
+    monkeypatch.setattr(lookups, "BROADCAST_ANSWERS", most_sent)
+    asked = str(tmp_path / "asked")
+
+    def connect():
+        def fetch(key):
+            with open(asked, "a") as log:
+                log.write(f"{key}\n")
+            return f"room {key}" if key % 2 else None
+
+        return fetch
+
+    rows = spark.range(60).selectExpr("id", "nullif(id % 6, 0) AS sensor")
+    got = lookup_concurrent(rows, "sensor", connect, out="room", default="none")
+    assert "MapInPandas" not in plan_text(got)
+    for _ in range(2):
+        assert {(r.sensor, r.room) for r in got.collect()} == {(None, "none"), (1, "room 1"), (2, "none"), (3, "room 3"), (4, "none"), (5, "room 5")}
+    with open(asked) as log:
+        assert sorted(log.read().split()) == ["1", "2", "3", "4", "5"]
+
+
 @pytest.mark.parametrize("fault, message", [("stuck", "no answer for 'b'"), ("error", "store is down")])
 def test_a_stuck_or_failed_request_fails_the_job(spark, fault, message):
     def connect():
