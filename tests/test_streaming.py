@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,12 @@ def test_order_etl_restarts_without_gap_or_repeat(spark, small):
     same_rows(etl.orders_etl_with_restarts(spark, small), messages.orders_json_rows(spark, small))
 
 
+def test_order_etl_writes_one_file_an_hour_in_each_micro_batch(spark, small):
+    table = etl.orders_etl_with_restarts(spark, small, batches=2, stops=1)
+    files = Counter(os.path.dirname(file) for file in table.inputFiles())
+    assert files and max(files.values()) <= 2
+
+
 def test_strict_csv_etl_fails_on_malformed_message(spark, small):
     with pytest.raises(Exception):
         etl.orders_csv_hourly_partitions(spark, small)
